@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (counties, ZIPs, states) stay far below this many rows; above it
+# the join falls back to a shuffle join chosen by the planner.
+LOOKUP_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows of the (small) lookup.  Beyond
+    the limit no hint is added and the planner, with adaptive execution, picks a
+    shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -18,9 +18,10 @@ def geography(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
             read_table(spark, data_dir, "mac_transitions"))
 
 
-def crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ZIP crosswalk as a lazy plan."""
-    return X.build_zip_crosswalk(*geography(spark, data_dir))
+def crosswalk(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """The ZIP crosswalk (at most one row per ZIP), lazily or checkpointed once."""
+    xw = X.build_zip_crosswalk(*geography(spark, data_dir))
+    return cut_lineage(xw) if materialize else xw
 
 
 def providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +47,12 @@ def checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis panel before dropping providers without a baseline area."""
     den, prov = checked_inputs(spark, data_dir)
-    return A.enriched_panel(den, prov, crosswalk(spark, data_dir))
+    return A.enriched_panel(den, prov, crosswalk(spark, data_dir, materialize=True))
 
 
 def analysis_panel(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
     """The analysis panel (placed providers only)."""
     den, prov = checked_inputs(spark, data_dir)
-    panel = A.build_analysis_panel(den, prov, crosswalk(spark, data_dir), check=False)
+    panel = A.build_analysis_panel(den, prov, crosswalk(spark, data_dir, materialize=True),
+                                   check=False)
     return cut_lineage(panel) if materialize else panel

@@ -111,7 +111,7 @@ def run_panel_build(spark: SparkSession, data_dir: str, csv_path: str) -> DataFr
     Stops with ``DataCheckFailed`` when (npi, year) repeats in an input.
     """
     den, prov = inputs.checked_inputs(spark, data_dir)
-    xw = inputs.crosswalk(spark, data_dir)
+    xw = inputs.crosswalk(spark, data_dir, materialize=True)
     Q.log_rows(Q.match_rate(P.attach_provider_attributes(den, prov), "zip5"), "attribute match rate")
     from denialkit.plans import analysis_panel as A
     enriched = A.enriched_panel(den, prov, xw)

@@ -52,7 +52,7 @@ def _main(spark: SparkSession, data_dir: str) -> E.FitResult:
 def event_study_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimation sample of the main fit with cohort, relative year and cell flag."""
     panel = inputs.analysis_panel(spark, data_dir)
-    design = E.event_design(E.label_fits(panel, {MAIN: None}))
+    design = E.event_design(E.label_fits(panel, {MAIN: None})).df
     return design.select("npi", "year", "cohort", "rel_year", "in_cell", "y", "w",
                          F.col("cluster").cast("int").alias("cluster"))
 
@@ -121,11 +121,16 @@ def model_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_att(spark: SparkSession, panel: DataFrame, labeled: DataFrame,
-              groups: list[str]) -> DataFrame:
-    """ATT, SE and distinct providers (before the fit drops rows) of each group."""
-    study = E.fit_event_studies(labeled)
+              groups: list[str] | None = None) -> DataFrame:
+    """ATT, SE and distinct providers (before the fit drops rows) of each group.
+
+    ``groups`` lists the groups to report (also those without rows); by default
+    every label present in ``labeled``.
+    """
     n_npi = {r["fit"]: r["n"] for r in
              labeled.groupBy("fit").agg(F.countDistinct("npi").alias("n")).collect()}
+    study = E.fit_event_studies(labeled)
+    groups = sorted(n_npi) if groups is None else groups
     rows = []
     for g in groups:
         fit = study.fits.get(g, E.empty_fit(g))
@@ -153,8 +158,7 @@ def specialty_subgroup_att(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = inputs.analysis_panel(spark, data_dir, materialize=True)
     labeled = (panel.withColumn("fit", normalized_label("specialty"))
                .where(F.col("fit").isNotNull()))
-    groups = sorted(r[0] for r in labeled.select("fit").distinct().collect())
-    return group_att(spark, panel, labeled, groups)
+    return group_att(spark, panel, labeled)
 
 
 def practice_size_subgroup_att(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from denialkit.functions.joins import broadcast_if_small
 from denialkit.functions.tdist import t_quantile, two_sided_p
-from denialkit.session import cut_lineage
 
 NEVER_TREATED = 10000
 
@@ -76,38 +74,75 @@ def label_fits(panel: DataFrame, fits: dict[str, Column | None]) -> DataFrame:
     return panel.withColumn("fit", F.explode(labels))
 
 
-def event_design(labeled: DataFrame, spec: Spec = Spec()) -> DataFrame:
+@dataclass
+class Design:
+    """Estimation sample of every fit and its small (fit, cohort, year) summary.
+
+    ``df`` has columns fit, npi, year, cohort, rel_year, in_cell, y, w, cluster.
+    ``cells[fit][(cohort, year)]`` holds (rows, weight) of the recoded sample.
+    """
+    df: DataFrame
+    years: list[int]
+    cells: dict[str, dict[tuple[int, int], tuple[int, int]]]
+
+
+def _sample(labeled: DataFrame, spec: Spec) -> DataFrame:
+    return (labeled
+            .where(F.col(spec.outcome).isNotNull() & F.col(spec.cohort).isNotNull()
+                   & F.col(spec.cluster).isNotNull() & (F.col(spec.weight) > 0))
+            .select("fit", F.col(spec.unit).alias("npi"), F.col(spec.time).cast("int").alias("year"),
+                    F.col(spec.cohort).cast("int").alias("cohort"),
+                    F.col(spec.outcome).cast("double").alias("y"),
+                    F.col(spec.weight).cast("bigint").alias("w"),
+                    F.col(spec.cluster).alias("cluster")))
+
+
+def event_design(labeled: DataFrame, spec: Spec = Spec()) -> Design:
     """Estimation sample of every fit, each row tagged with its cell.
 
     Rows need an outcome, cohort, cluster and positive weight.  A treated cohort
     that is not among the fit's sample years counts as never treated; a treated
-    cohort without a sample row before its first year is dropped.  Output:
-    fit, npi, year, cohort, rel_year, in_cell, y, w, cluster.
+    cohort without a sample row before its first year is dropped.  The recoding
+    is decided on the driver from one (fit, cohort, year) summary of at most
+    fits x cohorts x years rows, then applied with a broadcast join of that
+    equally small mapping.
     """
+    spark = labeled.sparkSession
+    sample = _sample(labeled, spec)
+    summary = (sample.groupBy("fit", "cohort", "year")
+               .agg(F.count(F.lit(1)).alias("rows"), F.sum("w").alias("weight")).collect())
+    by_fit: dict[str, list] = {}
+    for r in summary:
+        by_fit.setdefault(r["fit"], []).append(r)
+    mapping, cells, all_years = [], {}, set()
+    for fit, rows in by_fit.items():
+        years = {r["year"] for r in rows}
+        recode = {}
+        for r in rows:
+            c = r["cohort"]
+            recode[c] = c if (c == spec.never or c in years) else spec.never
+        has_pre = {recode[r["cohort"]] for r in rows
+                   if recode[r["cohort"]] != spec.never and r["year"] < recode[r["cohort"]]}
+        kept = {c: nc for c, nc in recode.items() if nc == spec.never or nc in has_pre}
+        acc: dict[tuple[int, int], tuple[int, int]] = {}
+        for r in rows:
+            if r["cohort"] in kept:
+                key = (kept[r["cohort"]], r["year"])
+                n0, w0 = acc.get(key, (0, 0))
+                acc[key] = (n0 + r["rows"], w0 + r["weight"])
+                all_years.add(r["year"])
+        cells[fit] = acc
+        mapping += [(fit, int(c), int(nc)) for c, nc in kept.items()]
+    mapping_df = spark.createDataFrame(mapping, "fit string, cohort int, _new int")
     never = F.lit(spec.never)
-    s = (labeled
-         .where(F.col(spec.outcome).isNotNull() & F.col(spec.cohort).isNotNull()
-                & F.col(spec.cluster).isNotNull() & (F.col(spec.weight) > 0))
-         .select("fit", F.col(spec.unit).alias("npi"), F.col(spec.time).cast("int").alias("year"),
-                 F.col(spec.cohort).cast("int").alias("cohort"),
-                 F.col(spec.outcome).cast("double").alias("y"),
-                 F.col(spec.weight).cast("bigint").alias("w"),
-                 F.col(spec.cluster).alias("cluster")))
-    seen = (s.select("fit", F.col("year").alias("cohort")).distinct()
-            .withColumn("_seen", F.lit(True)))
-    s = (s.join(broadcast_if_small(seen), ["fit", "cohort"], "left")
-         .withColumn("cohort", F.when(F.col("_seen").isNull(), never).otherwise(F.col("cohort")))
-         .drop("_seen"))
-    pre = (s.where((F.col("cohort") != never) & (F.col("year") < F.col("cohort")))
-           .select("fit", "cohort").distinct().withColumn("_pre", F.lit(True)))
-    s = (s.join(broadcast_if_small(pre), ["fit", "cohort"], "left")
-         .where((F.col("cohort") == never) | F.col("_pre").isNotNull())
-         .drop("_pre"))
+    df = (sample.join(F.broadcast(mapping_df), ["fit", "cohort"], "inner")
+          .withColumn("cohort", F.col("_new")).drop("_new"))
     rel = F.when(F.col("cohort") != never, F.col("year") - F.col("cohort"))
-    return s.select("fit", "npi", "year", "cohort", rel.cast("int").alias("rel_year"),
-                    F.coalesce((F.col("cohort") != never) & (rel != F.lit(-1)),
-                               F.lit(False)).alias("in_cell"),
-                    "y", "w", "cluster")
+    df = df.select("fit", "npi", "year", "cohort", rel.cast("int").alias("rel_year"),
+                   F.coalesce((F.col("cohort") != never) & (rel != F.lit(-1)),
+                              F.lit(False)).alias("in_cell"),
+                   "y", "w", "cluster")
+    return Design(df, sorted(all_years), cells)
 
 
 # ---------------------------------------------------------------------------
@@ -285,36 +320,33 @@ class EventStudy:
         return self.fits[name]
 
 
-def fit_event_studies(labeled: DataFrame, spec: Spec = Spec(),
-                      materialize: bool = True) -> EventStudy:
-    """Fit every labelled sample of ``labeled`` (see ``label_fits``)."""
+def fit_event_studies(labeled: DataFrame, spec: Spec = Spec()) -> EventStudy:
+    """Fit every labelled sample of ``labeled`` (see ``label_fits``).
+
+    Three Spark jobs whatever the number of fits: the design summary, the
+    per-cohort moments and the residual scores.  ``labeled`` should be cheap to
+    recompute (for instance read from a checkpointed panel).
+    """
     spark = labeled.sparkSession
     design = event_design(labeled, spec)
-    if materialize:
-        design = cut_lineage(design)
-    years = sorted(r[0] for r in design.select("year").distinct().collect())
-    n = len(years)
+    years, n = design.years, len(design.years)
     if n == 0:
-        return EventStudy(spec, years, design, design.limit(0), {})
-    blocks = _blocks_from_rows(_block_moments(design, years).collect(), n)
+        return EventStudy(spec, years, design.df, design.df.limit(0), {})
+    blocks = _blocks_from_rows(_block_moments(design.df, years).collect(), n)
     for fit_blocks in blocks.values():
         for blk in fit_blocks.values():
             blk.solve()
     fe_only = {name: _combined_block(fb, n) for name, fb in blocks.items()}
 
-    # Per-cohort solutions and the year-effects-only solution as a small table.
+    # Per-cohort solutions and the year-effects-only solution: fits x cohorts x
+    # years rows, built on the driver, so their size is known before broadcasting.
     params = []
     for name, fb in blocks.items():
         for c, blk in fb.items():
             for j, yv in enumerate(years):
                 params.append((name, int(c), int(yv), float(blk.theta[j]), float(fe_only[name].theta[j])))
     ptable = spark.createDataFrame(params, "fit string, cohort int, year int, theta double, lam double")
-    residuals = _residuals(design, broadcast_if_small(ptable))
-    if materialize:
-        residuals = cut_lineage(residuals)
-
-    cells_rows = (design.where(F.col("in_cell")).groupBy("fit", "cohort", "rel_year")
-                  .agg(F.sum("w").alias("weight"), F.count(F.lit(1)).alias("rows")).collect())
+    residuals = _residuals(design.df, F.broadcast(ptable))
     score_rows = (residuals.groupBy("fit", "cluster", "cohort", "year")
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("swy"),
@@ -323,12 +355,16 @@ def fit_event_studies(labeled: DataFrame, spec: Spec = Spec(),
                        F.sum(F.col("w") * F.col("u") * F.col("u")).alias("swuu"),
                        F.sum(F.col("w") * F.col("y_within") * F.col("y_within")).alias("swyw"))
                   .collect())
+    by_fit: dict[str, list] = {}
+    for r in score_rows:
+        by_fit.setdefault(r["fit"], []).append(r)
     fits = {}
     for name, fb in blocks.items():
-        fits[name] = _assemble(name, years, fb, fe_only[name],
-                               [r for r in cells_rows if r["fit"] == name],
-                               [r for r in score_rows if r["fit"] == name], spec)
-    return EventStudy(spec, years, design, residuals, fits)
+        cell_rows = [(c, yv - c, rows, weight)
+                     for (c, yv), (rows, weight) in design.cells.get(name, {}).items()
+                     if c != spec.never and yv - c != -1]
+        fits[name] = _assemble(name, years, fb, cell_rows, by_fit.get(name, []), spec)
+    return EventStudy(spec, years, design.df, residuals, fits)
 
 
 def _residuals(design: DataFrame, params: DataFrame) -> DataFrame:
@@ -354,12 +390,12 @@ def _residuals(design: DataFrame, params: DataFrame) -> DataFrame:
                     "u", "y_within"))
 
 
-def _assemble(name: str, years: list[int], blocks: dict[int, Block], fe_only: Block,
+def _assemble(name: str, years: list[int], blocks: dict[int, Block],
               cell_rows, score_rows, spec: Spec) -> FitResult:
     index = {yv: j for j, yv in enumerate(years)}
     never = blocks.get(spec.never)
-    cells = sorted((Cell(int(r["cohort"]), int(r["rel_year"]), int(r["weight"]), int(r["rows"]))
-                    for r in cell_rows), key=lambda c: (c.cohort, c.rel_year))
+    cells = sorted((Cell(int(c), int(k), int(weight), int(rows)) for c, k, rows, weight in cell_rows),
+                   key=lambda c: (c.cohort, c.rel_year))
     identified = []
     contrasts = []   # (cohort, t index, r index)
     for n_cell, cell in enumerate(cells):

@@ -56,11 +56,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialize ``df`` reliably in the shared checkpoint folder.
+def cut_lineage(df, label: str = "stage"):
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and
+    return it read back.
 
-    Used where several passes reuse one derived table; the reliable
-    checkpoint survives executor loss, unlike a local checkpoint.
+    Used where several passes reuse one derived table.  The table survives the
+    loss of any executor (unlike cached or locally checkpointed data), is
+    computed once (an RDD checkpoint computes its input twice unless cached),
+    and gives the planner real sizes for the later joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

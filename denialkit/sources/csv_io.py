@@ -41,6 +41,8 @@ def write_csv(df: DataFrame, path: str, null_value: str = "NA", single_file: boo
      .option("nullValue", null_value)
      .option("emptyValue", '""')
      .option("quoteAll", quote_all)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

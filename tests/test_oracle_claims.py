@@ -1,0 +1,26 @@
+"""Claims jobs against their reference SQL run in DuckDB over the same tables."""
+
+import duckdb
+import pytest
+
+from denialkit.jobs import claims, sql_text
+from tests.helpers import rows_of, rows_of_tuples
+
+TABLES = ["claim_headers", "claim_lines", "provider_years", "zip_county", "county_state",
+          "mac_transitions"]
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("job, sql", [
+    (claims.denial_panel, "provider_year_denials"),
+    (claims.monthly_provider_denials, "provider_month_denials"),
+])
+def test_against_sql(spark, duck, sf001, job, sql):
+    assert rows_of(job(spark, sf001)) == rows_of_tuples(duck.sql(sql_text(sql)).fetchall())

@@ -11,6 +11,9 @@ from denialkit.schemas import CLAIM_HEADERS, CLAIM_LINES
 
 
 def norm(v, places: int = 9):
+    import datetime as dt
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, places)
     if isinstance(v, Decimal):

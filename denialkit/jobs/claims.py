@@ -132,20 +132,26 @@ def denial_build_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_claim_counts(spark: SparkSession, data_dir: str,
-                                rsd: float = 0.02) -> DataFrame:
+                                lg_config_k: int = 12) -> DataFrame:
     """Provider-month counts with sketch-based distinct claim counts.
 
     Skips the exact claim-level shuffle: lines are counted exactly and claims
-    with a HyperLogLog++ sketch per provider-month.
+    with a DataSketches HLL sketch per provider-month.  The sketch keeps a short
+    list of hashed coupons while a group is small (near exact there) and moves
+    to 2^lg_config_k registers for large groups (about 1.6% relative error at 12).
     """
     headers, lines = read_claims(spark, data_dir)
     flagged = C.flagged_lines(headers, lines)
+    denied_claim = F.when(F.col("denied") == 1, F.col("clm_id"))
     return (flagged.groupBy("npi", "year", "month")
-            .agg(F.approx_count_distinct("clm_id", rsd).cast("bigint").alias("tot_claims"),
-                 F.approx_count_distinct(F.when(F.col("denied") == 1, F.col("clm_id")), rsd)
-                 .cast("bigint").alias("den_claims"),
+            .agg(F.hll_sketch_agg("clm_id", lg_config_k).alias("_all"),
+                 F.hll_sketch_agg(denied_claim, lg_config_k).alias("_den"),
                  F.sum("copies").cast("bigint").alias("tot_lines"),
-                 F.sum("denied").cast("bigint").alias("den_lines")))
+                 F.sum("denied").cast("bigint").alias("den_lines"))
+            .select("npi", "year", "month",
+                    F.hll_sketch_estimate("_all").cast("bigint").alias("tot_claims"),
+                    F.hll_sketch_estimate("_den").cast("bigint").alias("den_claims"),
+                    "tot_lines", "den_lines"))
 
 
 def validate_claim_inputs(spark: SparkSession, data_dir: str,

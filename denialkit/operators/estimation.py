@@ -10,9 +10,9 @@ are saturated in cohort by year, so the fit separates into one small exact
 problem per cohort block (the never-treated block carries the year effects):
 
 1. Spark, per provider: W = sum w, Sy = sum w*y and per-year w and w*y.
-2. Spark, per (fit, cohort): A[t,s] = sum_i (w_it 1{t=s} - w_it w_is / W_i) and
-   b[t] = sum_i w_it (y_it - ybar_i), as one wide aggregate with partial
-   aggregation (no per-provider pairs are emitted).
+2. Spark, per (fit, cohort, year t): row t of A[t,s] = sum_i (w_it 1{t=s} -
+   w_it w_is / W_i) and b[t] = sum_i w_it (y_it - ybar_i), one aggregate with
+   partial aggregation (no per-provider pairs are emitted).
 3. Driver, per (fit, cohort): theta solves A theta = b within each connected
    group of years (T x T, T = number of years).
    delta[c,k] = (theta_c[c+k] - theta_c[c-1]) - (theta_N[c+k] - theta_N[c-1]).
@@ -255,45 +255,59 @@ class FitResult:
 
 
 def _block_moments(design: DataFrame, years: list[int]) -> DataFrame:
-    """Per (fit, cohort): year totals, weighted co-occurrence sums and the
-    within-provider moment vector, plus precondition counters."""
+    """Rows of the per-cohort moment matrices: one row per (fit, cohort, year t).
+
+    A window over each provider's own rows (at most one per year) gives the
+    provider's total weight, weighted outcome and weight in every year s; one
+    aggregate by (fit, cohort, year) then sums row t of A (``a{s}``), the year
+    total ``d`` and ``b``.  Each input row stays one row: no provider pairs are
+    emitted, and the aggregate has T + 5 columns.
+    """
     w, y = F.col("w").cast("double"), F.col("y")
+    unit = Window.partitionBy("fit", "npi")
+    unit_year = Window.partitionBy("fit", "npi", "year")
+    per_unit = {
+        "_W": F.sum(w).over(unit),
+        "_Sy": F.sum(w * y).over(unit),
+        "_ymin": F.min("year").over(unit),
+        "_bad": ((F.min("cohort").over(unit) != F.max("cohort").over(unit))
+                 | (F.min("cluster").over(unit) != F.max("cluster").over(unit))
+                 | (F.count(F.lit(1)).over(unit_year) > 1)),
+    }
+    per_unit.update({f"_w{j}": F.coalesce(F.sum(F.when(F.col("year") == F.lit(yv), w)).over(unit),
+                                          F.lit(0.0))
+                     for j, yv in enumerate(years)})
+    rows = design.withColumns(per_unit)
+    return rows.groupBy("fit", "cohort", "year").agg(
+        F.sum(w).alias("d"),
+        F.sum(w * (y - F.col("_Sy") / F.col("_W"))).alias("b"),
+        F.count_if(F.col("year") == F.col("_ymin")).alias("units"),
+        F.count_if(F.col("_bad")).alias("_bad"),
+        *[F.sum(w * F.col(f"_w{j}") / F.col("_W")).alias(f"a{j}") for j in range(len(years))])
+
+
+def _blocks_from_rows(rows, years: list[int]) -> dict[str, dict[int, Block]]:
     n = len(years)
-    per_unit = [F.coalesce(F.sum(F.when(F.col("year") == F.lit(yv), w)), F.lit(0.0)).alias(f"w{j}")
-                for j, yv in enumerate(years)]
-    per_unit += [F.coalesce(F.sum(F.when(F.col("year") == F.lit(yv), w * y)), F.lit(0.0)).alias(f"v{j}")
-                 for j, yv in enumerate(years)]
-    units = design.groupBy("fit", "npi").agg(
-        F.min("cohort").alias("cohort"), F.max("cohort").alias("_cmax"),
-        F.min("cluster").alias("_gmin"), F.max("cluster").alias("_gmax"),
-        F.count(F.lit(1)).alias("_n"), F.countDistinct("year").alias("_ny"),
-        F.sum(w).alias("W"), F.sum(w * y).alias("Sy"), *per_unit)
-    W, Sy = F.col("W"), F.col("Sy")
-    aggs = [F.count(F.lit(1)).alias("units"),
-            F.count_if((F.col("_cmax") != F.col("cohort")) | (F.col("_gmin") != F.col("_gmax"))
-                       | (F.col("_n") != F.col("_ny"))).alias("_bad")]
-    aggs += [F.sum(f"w{j}").alias(f"d{j}") for j in range(n)]
-    aggs += [F.sum(F.col(f"w{j}") * F.col(f"w{k}") / W).alias(f"o{j}_{k}")
-             for j in range(n) for k in range(j, n)]
-    aggs += [F.sum(F.col(f"v{j}") - F.col(f"w{j}") * Sy / W).alias(f"b{j}") for j in range(n)]
-    return units.groupBy("fit", "cohort").agg(*aggs)
-
-
-def _blocks_from_rows(rows, n: int) -> dict[str, dict[int, Block]]:
-    out: dict[str, dict[int, Block]] = {}
+    index = {yv: j for j, yv in enumerate(years)}
+    acc: dict[tuple[str, int], dict] = {}
     for r in rows:
         if r["_bad"]:
             raise EstimationError(
                 f"fit {r['fit']}: cohort or cluster varies within a provider, or a "
-                f"provider-year repeats ({r['_bad']} providers)")
-        diag = np.array([r[f"d{j}"] for j in range(n)], dtype=float)
-        off = np.zeros((n, n))
-        for j in range(n):
-            for k in range(j, n):
-                off[j, k] = off[k, j] = r[f"o{j}_{k}"]
-        a = np.diag(diag) - off
-        b = np.array([r[f"b{j}"] for j in range(n)], dtype=float)
-        out.setdefault(r["fit"], {})[r["cohort"]] = Block(r["cohort"], r["units"], diag, a, b)
+                f"provider-year repeats ({r['_bad']} rows)")
+        key = (r["fit"], r["cohort"])
+        blk = acc.setdefault(key, {"diag": np.zeros(n), "off": np.zeros((n, n)),
+                                   "b": np.zeros(n), "units": 0})
+        t = index[r["year"]]
+        blk["diag"][t] = r["d"]
+        blk["b"][t] = r["b"]
+        blk["units"] += r["units"]
+        blk["off"][t, :] = [r[f"a{j}"] for j in range(n)]
+    out: dict[str, dict[int, Block]] = {}
+    for (fit, cohort), blk in acc.items():
+        off = (blk["off"] + blk["off"].T) / 2.0
+        a = np.diag(blk["diag"]) - off
+        out.setdefault(fit, {})[cohort] = Block(cohort, blk["units"], blk["diag"], a, blk["b"])
     return out
 
 
@@ -332,7 +346,7 @@ def fit_event_studies(labeled: DataFrame, spec: Spec = Spec()) -> EventStudy:
     years, n = design.years, len(design.years)
     if n == 0:
         return EventStudy(spec, years, design.df, design.df.limit(0), {})
-    blocks = _blocks_from_rows(_block_moments(design.df, years).collect(), n)
+    blocks = _blocks_from_rows(_block_moments(design.df, years).collect(), years)
     for fit_blocks in blocks.values():
         for blk in fit_blocks.values():
             blk.solve()

@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from denialkit.functions import quantiles as QT
 from denialkit.jobs import inputs
 from denialkit.operators import panel as P
 from denialkit.operators import quality as Q
 from denialkit.operators.disclosure import mask_small_cells
+from denialkit.operators.rows import quantile_cutpoints, split_by_quantile
 from denialkit.schemas import ANALYSIS_PANEL, column_names
 from denialkit.session import new_work_dir
 from denialkit.sources.csv_io import read_typed_csv, write_csv
@@ -194,14 +194,9 @@ def masked_cohort_year_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutpoints(panel: DataFrame, exact: bool = True) -> dict[str, float | None]:
     """Median facility-based share and volume terciles over all provider-years."""
-    if exact:
-        row = panel.agg(QT.type7_one("hosp_based", 0.5).alias("hosp_median"),
-                        QT.type7("log_volume", [1 / 3, 2 / 3]).alias("vol")).first()
-    else:
-        row = panel.agg(QT.approx("hosp_based", [0.5], 10_000)[0].alias("hosp_median"),
-                        QT.approx("log_volume", [1 / 3, 2 / 3], 10_000).alias("vol")).first()
-    vol = row["vol"] or [None, None]
-    return {"hosp_median": row["hosp_median"], "vol_t1": vol[0], "vol_t2": vol[1]}
+    hosp = quantile_cutpoints(panel, "hosp_based", [0.5], exact)
+    vol = quantile_cutpoints(panel, "log_volume", [1 / 3, 2 / 3], exact)
+    return {"hosp_median": hosp[0], "vol_t1": vol[0], "vol_t2": vol[1]}
 
 
 def _cutpoint_frame(spark: SparkSession, cuts: dict) -> DataFrame:
@@ -219,15 +214,17 @@ def approx_subgroup_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cutpoint_frame(spark, cutpoints(inputs.analysis_panel(spark, data_dir), exact=False))
 
 
+def subgroup_conditions(cuts: dict) -> dict:
+    """Facility-share halves and outer volume terciles (a row may be in several)."""
+    return {**split_by_quantile("hosp_based", cuts["hosp_median"], cuts["hosp_median"],
+                                HOSP_LOW, HOSP_HIGH),
+            **split_by_quantile("log_volume", cuts["vol_t1"], cuts["vol_t2"], VOL_LOW, VOL_HIGH)}
+
+
 def subgroup_labels(cuts: dict):
     """Array column of the facility-share and volume subgroups a row belongs to."""
-    lit = lambda v: F.lit(v).cast("double")
-    hosp, vol = F.col("hosp_based"), F.col("log_volume")
-    return F.array_compact(F.array(
-        F.when(hosp <= lit(cuts["hosp_median"]), F.lit(HOSP_LOW)),
-        F.when(hosp > lit(cuts["hosp_median"]), F.lit(HOSP_HIGH)),
-        F.when(vol <= lit(cuts["vol_t1"]), F.lit(VOL_LOW)),
-        F.when(vol > lit(cuts["vol_t2"]), F.lit(VOL_HIGH))))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(label))
+                                     for label, cond in subgroup_conditions(cuts).items()]))
 
 
 def subgroup_membership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from denialkit.functions import quantiles as QT
 from denialkit.functions.codes import normalized_label
 from denialkit.jobs import inputs
-from denialkit.jobs.panel import HOSP_HIGH, HOSP_LOW, VOL_HIGH, VOL_LOW, cutpoints
+from denialkit.jobs.panel import cutpoints, subgroup_conditions
 from denialkit.operators import estimation as E
 from denialkit.operators.disclosure import mask_small_cells
+from denialkit.operators.rows import quantile_cutpoints, split_by_quantile
 from denialkit.session import new_work_dir
 from denialkit.sources.csv_io import write_csv
 
@@ -29,16 +29,6 @@ def no_mover_condition() -> Column:
     return F.col("moved") == F.lit(False)
 
 
-def subgroup_conditions(cuts: dict) -> dict[str, Column]:
-    """Facility-share halves and outer volume terciles (a row may be in several)."""
-    lit = lambda v: F.lit(v).cast("double")
-    hosp, vol = F.col("hosp_based"), F.col("log_volume")
-    return {HOSP_LOW: hosp <= lit(cuts["hosp_median"]),
-            HOSP_HIGH: hosp > lit(cuts["hosp_median"]),
-            VOL_LOW: vol <= lit(cuts["vol_t1"]),
-            VOL_HIGH: vol > lit(cuts["vol_t2"])}
-
-
 def fit_samples(panel: DataFrame, fits: dict[str, Column | None]) -> E.EventStudy:
     """Fit the labelled samples of ``panel`` together."""
     return E.fit_event_studies(E.label_fits(panel, fits))
@@ -164,10 +154,8 @@ def specialty_subgroup_att(spark: SparkSession, data_dir: str) -> DataFrame:
 def practice_size_subgroup_att(spark: SparkSession, data_dir: str) -> DataFrame:
     """ATT within the lowest and highest practice-size (log_tin) terciles."""
     panel = inputs.analysis_panel(spark, data_dir, materialize=True)
-    q = panel.agg(QT.type7("log_tin", [1 / 3, 2 / 3]).alias("q")).first()["q"] or [None, None]
-    tin = F.col("log_tin")
-    conds = {SIZE_LOW: tin <= F.lit(q[0]).cast("double"),
-             SIZE_HIGH: tin > F.lit(q[1]).cast("double")}
+    t1, t2 = quantile_cutpoints(panel, "log_tin", [1 / 3, 2 / 3])
+    conds = split_by_quantile("log_tin", t1, t2, SIZE_LOW, SIZE_HIGH)
     return group_att(spark, panel, E.label_fits(panel, conds), list(conds))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from denialkit.functions.codes import pad_code, whole_number
 from denialkit.functions.joins import broadcast_if_small
+from denialkit.operators.rows import keep_first
 
 # Virginia counties that stay with the never-changed northern jurisdiction:
 # Arlington, Fairfax County, Alexandria, Fairfax city and Falls Church.
@@ -57,10 +58,8 @@ def clean_county_state(cs: DataFrame) -> DataFrame:
     parsed = cs.select(pad_code("fipscounty").alias("fipscounty"),
                        whole_number("ssastate").alias("ssastate"),
                        F.col("state").alias("state_abbr"), "src_row")
-    best = F.min_by(F.struct("ssastate", "state_abbr"), "src_row")
-    return (parsed.where(F.col("ssastate").isNotNull())
-            .groupBy("fipscounty").agg(best.alias("_b"))
-            .select("fipscounty", "_b.ssastate", "_b.state_abbr"))
+    return keep_first(parsed.where(F.col("ssastate").isNotNull()), ["fipscounty"], "src_row",
+                      ["ssastate", "state_abbr"])
 
 
 def any_true(c: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from denialkit.functions.codes import DENIED_CODE, denial_flag, is_valid_provider
 from denialkit.operators.claims import CLAIM_MONTH_KEY, provider_id_kinds
+from denialkit.operators.rows import stack_tables
 from denialkit.schemas import MONEY_SUM
 
 
@@ -75,11 +76,7 @@ def arrival_lag_months(year: str = "year", month: str = "month", ts: str = "rcvd
 
 def stack_sources(named: list[tuple[str, DataFrame]], cols: list[str]) -> DataFrame:
     """Union of several tables' ``cols`` with a ``source`` label column."""
-    out = None
-    for label, df in named:
-        part = df.select(F.lit(label).alias("source"), *cols)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return stack_tables([df.select(F.lit(label).alias("source"), *cols) for label, df in named])
 
 
 def late_arrival_profile(headers: DataFrame, lines: DataFrame) -> DataFrame:

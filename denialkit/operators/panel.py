@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from denialkit.functions.codes import empty_as_null
 from denialkit.functions.joins import broadcast_if_small
+from denialkit.operators.rows import baseline_value
 
 # Cohort code of providers whose contractor never changed.
 NEVER_TREATED = 10000
@@ -35,9 +36,7 @@ def attach_provider_attributes(panel: DataFrame, providers: DataFrame) -> DataFr
 
 def baseline_zip(panel: DataFrame) -> DataFrame:
     """Per provider, the ZIP of the earliest year with a non-null ZIP, and that year."""
-    return (panel.where(F.col("zip5").isNotNull())
-            .groupBy("npi")
-            .agg(F.min("year").alias("base_year"), F.min_by("zip5", "year").alias("zip5")))
+    return baseline_value(panel, "npi", "year", "zip5", time_name="base_year")
 
 
 def lookup_baseline_treatment(baseline: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from denialkit.functions import quantiles as Q
+from denialkit.operators.rows import stack_tables
 
 log = logging.getLogger("denialkit")
 
@@ -45,11 +46,7 @@ def row_count(df: DataFrame, label: str, label_col: str = "label") -> DataFrame:
 
 def row_counts(named: list[tuple[str, DataFrame]], label_col: str = "label") -> DataFrame:
     """Labelled row counts of several tables stacked into one DataFrame."""
-    out = None
-    for label, df in named:
-        part = row_count(df, label, label_col)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return stack_tables([row_count(df, label, label_col) for label, df in named])
 
 
 def log_rows(df: DataFrame, title: str, max_rows: int = 200) -> None:

@@ -79,6 +79,15 @@ def event_study_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.curve_frame(spark, _main(spark, data_dir))
 
 
+def pretrend_joint_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint test that all pre-change cell effects of the main fit are zero.
+
+    A clustered Wald F test with G-1 denominator degrees of freedom; a small
+    p-value flags diverging trends before the contractor change.
+    """
+    return E.pretrend_frame(spark, _main(spark, data_dir))
+
+
 def _main_and_no_movers(spark: SparkSession, data_dir: str) -> tuple[E.FitResult, E.FitResult]:
     panel = inputs.analysis_panel(spark, data_dir, materialize=True)
     study = fit_samples(panel, {MAIN: None, NO_MOVERS: no_mover_condition()})

@@ -42,6 +42,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from denialkit.functions.fdist import f_upper_tail
 from denialkit.functions.tdist import t_quantile, two_sided_p
 
 NEVER_TREATED = 10000
@@ -249,6 +250,23 @@ class FitResult:
         ks = sorted({self.cells[ci].rel_year for ci in self.identified})
         return [(k, *self._row(*self._combine(lambda c, k=k: c.rel_year == k))) for k in ks]
 
+    def pretrend(self) -> tuple:
+        """Joint Wald test that every identified pre-change cell (k <= -2) is zero.
+
+        Returns (F statistic, df1 = rank of their covariance, df2 = G - 1,
+        p-value, number of cells); the statistic is delta' V^+ delta / df1.
+        """
+        idx = [n for n, ci in enumerate(self.identified) if self.cells[ci].rel_year <= -2]
+        if not idx or self.df_t() < 1:
+            return None, None, None, None, len(idx)
+        delta = np.array([self.cells[self.identified[n]].effect for n in idx])
+        v = self.cov[np.ix_(idx, idx)]
+        rank = int(np.linalg.matrix_rank(v))
+        if rank == 0:
+            return None, None, None, None, len(idx)
+        stat = float(delta @ np.linalg.pinv(v) @ delta) / rank
+        return stat, rank, self.df_t(), f_upper_tail(stat, rank, self.df_t()), len(idx)
+
     def att(self) -> tuple:
         """(estimate, se, t, p) of the claim-weighted average over relative years >= 0."""
         return self._row(*self._combine(lambda c: c.rel_year >= 0))
@@ -496,6 +514,12 @@ def att_frame(spark: SparkSession, fit: FitResult) -> DataFrame:
                                  "n_obs bigint, n_npi bigint")
 
 
+def pretrend_frame(spark: SparkSession, fit: FitResult) -> DataFrame:
+    stat, df1, df2, p, n = fit.pretrend()
+    return spark.createDataFrame([(stat, df1, df2, p, n)],
+                                 "f_stat double, df1 int, df2 int, p_value double, n_cells int")
+
+
 def covariance_frame(spark: SparkSession, fit: FitResult) -> DataFrame:
     rows = []
     for qa, ca in enumerate(fit.identified):

@@ -158,3 +158,21 @@ def test_unobserved_cohort_becomes_never_and_no_pre_period_is_dropped(spark):
     design = E.event_design(E.label_fits(df, {"Main": None}))
     got = {r.npi: r.cohort for r in design.df.collect()}
     assert got["h"] == 10000 and got["k"] == 2011 and "k2" not in got
+
+
+def test_pretrend_test_on_hand_panel(spark):
+    fit = fit_main(spark, hand_rows())
+    stat, df1, df2, p, n = fit.pretrend()
+    pre = [(c.effect, q) for q, c in enumerate(fit.cells) if c.rel_year <= -2]
+    idx = [fit.identified.index(q) for _, q in pre]
+    d = np.array([e for e, _ in pre])
+    v = fit.cov[np.ix_(idx, idx)]
+    assert (n, df1, df2) == (3, 3, 5)
+    assert stat == pytest.approx(float(d @ np.linalg.inv(v) @ d) / 3, rel=1e-9)
+    assert 0.0 < p < 1.0
+
+
+def test_pretrend_is_null_without_pre_cells(spark):
+    rows = [r for r in hand_rows() if not (r[4] != 10000 and r[1] - r[4] <= -2)]
+    fit = fit_main(spark, rows)
+    assert fit.pretrend()[0] is None

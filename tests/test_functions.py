@@ -77,3 +77,13 @@ def test_csv_reader_rejects_bad_values_and_missing_columns(spark, scratch):
     schema = T.StructType([T.StructField("npi", T.StringType()), T.StructField("year", T.IntegerType())])
     with pytest.raises(CsvSchemaError):
         read_typed_csv(spark, scratch + "/bad", schema)
+
+
+def test_f_tail_matches_t_for_one_numerator_df():
+    from denialkit.functions.fdist import f_upper_tail, regularized_beta
+    for df in (1, 3, 10, 47):
+        for t in (0.3, 1.0, 2.5, 6.0):
+            assert f_upper_tail(t * t, 1, df) == pytest.approx(two_sided_p(t, df), rel=1e-9)
+    assert regularized_beta(2.0, 3.0, 0.4) == pytest.approx(0.5248, abs=1e-12)
+    # F(2, 2): P(F > f) = 1 / (1 + f)
+    assert f_upper_tail(3.0, 2, 2) == pytest.approx(0.25, rel=1e-12)

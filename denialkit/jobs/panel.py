@@ -108,22 +108,24 @@ def denial_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_panel_build(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
     """Build the analysis panel with its reports and write it as CSV (missing empty).
 
-    Stops with ``DataCheckFailed`` when (npi, year) repeats in an input.
+    Stops with ``DataCheckFailed`` when (npi, year) repeats in an input.  The
+    enriched panel is materialized once; the attrition report and the placed
+    panel (and its reports) read it.
     """
+    from denialkit.plans import analysis_panel as A
+    from denialkit.session import cut_lineage
     den, prov = inputs.checked_inputs(spark, data_dir)
     xw = inputs.crosswalk(spark, data_dir, materialize=True)
     Q.log_rows(Q.match_rate(P.attach_provider_attributes(den, prov), "zip5"), "attribute match rate")
-    from denialkit.plans import analysis_panel as A
-    enriched = A.enriched_panel(den, prov, xw)
+    enriched = cut_lineage(A.enriched_panel(den, prov, xw), "enriched_panel")
     Q.log_rows(Q.attrition(enriched.withColumn("_placed", F.col("area").isNotNull()), "_placed"),
                "rows dropped without an area")
     panel = P.drop_unplaced(enriched)
     write_csv(panel, csv_path, null_value="", single_file=False)
-    stored = read_typed_csv(spark, csv_path, ANALYSIS_PANEL, null_values=("",), validate=False)
-    Q.log_rows(Q.yearly_coverage(stored).orderBy("year"), "rows and providers per year")
-    Q.log_rows(Q.frequency_table(stored, ["cohort"], "rows").orderBy("cohort"), "cohort sizes")
-    Q.log_rows(Q.mover_summary(stored), "movers")
-    Q.log_rows(Q.summarize_column(stored, "den_rate_clm"), "den_rate_clm summary")
+    Q.log_rows(Q.yearly_coverage(panel).orderBy("year"), "rows and providers per year")
+    Q.log_rows(Q.frequency_table(panel, ["cohort"], "rows").orderBy("cohort"), "cohort sizes")
+    Q.log_rows(Q.mover_summary(panel), "movers")
+    Q.log_rows(Q.summarize_column(panel, "den_rate_clm"), "den_rate_clm summary")
     return panel
 
 

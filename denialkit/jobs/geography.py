@@ -83,14 +83,18 @@ def crosswalk_stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_crosswalk_build(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
-    """Build the crosswalk, report its checks and write it as headed CSV (missing as NA)."""
-    xw = crosswalk(spark, data_dir)
+    """Build the crosswalk, write it as headed CSV (missing as NA) and report its checks.
+
+    The crosswalk (one row per ZIP) is materialized once; the CSV and every
+    report read that table.
+    """
+    xw = crosswalk(spark, data_dir, materialize=True)
     write_csv(xw, csv_path, null_value="NA")
-    written = spark.read.option("header", True).csv(csv_path)
-    Q.log_rows(Q.unmatched_counts(written.replace("NA", None), "zips",
-                                  {"no_state": "ssastate", "no_area": "area"}), "crosswalk unmatched")
-    Q.log_rows(virginia_split_counts(spark, data_dir), "Virginia split")
-    Q.log_rows(treatment_coverage_counts(spark, data_dir), "treatment coverage")
+    Q.log_rows(Q.unmatched_counts(xw, "zips", {"no_state": "ssastate", "no_area": "area"}),
+               "crosswalk unmatched")
+    Q.log_rows(Q.frequency_table(xw.where(F.col("state_abbr") == F.lit("VA")),
+                                 ["area", "first_treat_year", "ever_treated"], "zips"), "Virginia split")
+    Q.log_rows(Q.frequency_table(xw, ["ever_treated"], "zips"), "treatment coverage")
     log.info("wrote crosswalk to %s", csv_path)
     return xw
 

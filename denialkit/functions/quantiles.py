@@ -1,48 +1,15 @@
-"""Exact and approximate quantile aggregate expressions.
+"""Approximate quantile aggregate expression.
 
-Two exact rules are used by the jobs (Hyndman and Fan, 1996):
-
-* type 7, linear interpolation between order statistics at position
-  (n-1)p + 1: Spark's ``percentile``;
-* type 2, the empirical distribution with averaging at jumps: the mean of
-  ``percentile_disc(p)`` over ascending values and ``percentile_disc(1-p)``
-  over descending values, both fractions written as literals.
-
-Exact percentiles keep a group's distinct values in one aggregation buffer;
-the ``approx_*`` jobs use ``percentile_approx`` for groups too large for that.
+Exact quantiles are computed by ``denialkit.operators.order_stats`` with a
+distributed sort; this one-pass sketch serves the ``approx_*`` jobs.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _literal(p: float) -> str:
-    return repr(float(p))
-
-
-def type7(column: str, probs: list[float]) -> Column:
-    """Array of type-7 quantiles of ``column`` (nulls ignored)."""
-    return F.percentile(F.col(column).cast("double"), [float(p) for p in probs])
-
-
-def type7_one(column: str, p: float) -> Column:
-    return F.percentile(F.col(column).cast("double"), float(p))
-
-
-def type2(column: str, p: float) -> Column:
-    """Type-2 quantile of ``column`` (nulls ignored; null for an empty group)."""
-    frac = Fraction(p).limit_denominator(10_000)
-    lo = _literal(float(frac))
-    hi = _literal(float(1 - frac))
-    asc = F.expr(f"percentile_disc({lo}) WITHIN GROUP (ORDER BY CAST(`{column}` AS DOUBLE))")
-    desc = F.expr(f"percentile_disc({hi}) WITHIN GROUP (ORDER BY CAST(`{column}` AS DOUBLE) DESC)")
-    return (asc + desc) / F.lit(2.0)
-
-
 def approx(column: str, probs: list[float], accuracy: int = 100_000) -> Column:
     """Array of approximate quantiles; each is a value of the column whose rank
     is within about n/accuracy of p*n."""

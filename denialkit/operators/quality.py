@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from denialkit.functions import quantiles as Q
+from denialkit.operators.order_stats import attach_quantiles, exact_quantiles
 from denialkit.operators.rows import stack_tables
 
 log = logging.getLogger("denialkit")
@@ -94,35 +95,35 @@ def profile_by_group(df: DataFrame, by: list[str], variables: list[str],
     """Per group and variable: n, nmiss, mean, min, percentiles and max.
 
     Exact percentiles follow the empirical distribution with averaging at
-    jumps; ``exact=False`` uses approximate percentiles instead.
+    jumps and are ranked by a distributed sort (no group is gathered in one
+    task); ``exact=False`` uses approximate percentiles instead.
     """
     longf = long_values(df, by, variables)
     v = F.col("value")
-    if exact:
-        pct = [Q.type2("value", p).alias(f"p{int(round(p * 100))}") for p in probs]
-    else:
-        arr = Q.approx("value", list(probs), accuracy)
-        pct = []
+    names = [f"p{int(round(p * 100))}" for p in probs]
     stats = [F.count(v).alias("n"), F.count_if(v.isNull()).alias("nmiss"),
              F.avg(v).alias("mean"), F.min(v).alias("min")]
+    keys = [*by, "variable"]
     if exact:
-        out = longf.groupBy(*by, "variable").agg(*stats, *pct, F.max(v).alias("max"))
-    else:
-        out = (longf.groupBy(*by, "variable").agg(*stats, arr.alias("_q"), F.max(v).alias("max"))
-               .select(*by, "variable", "n", "nmiss", "mean", "min",
-                       *[F.col("_q")[i].alias(f"p{int(round(p * 100))}") for i, p in enumerate(probs)],
-                       "max"))
-    return out
+        base = longf.groupBy(*keys).agg(*stats, F.max(v).alias("max"))
+        q = exact_quantiles(longf, keys, "value", list(probs), "type2", names)
+        return (attach_quantiles(base, q, keys, names)
+                .select(*keys, "n", "nmiss", "mean", "min", *names, "max"))
+    arr = Q.approx("value", list(probs), accuracy)
+    return (longf.groupBy(*keys).agg(*stats, arr.alias("_q"), F.max(v).alias("max"))
+            .select(*keys, "n", "nmiss", "mean", "min",
+                    *[F.col("_q")[i].alias(name) for i, name in enumerate(names)], "max"))
 
 
 def summarize_column(df: DataFrame, col: str) -> DataFrame:
     """min, quartiles (linear interpolation), mean, max and missing count."""
-    q = Q.type7(col, [0.25, 0.5, 0.75])
     c = F.col(col).cast("double")
-    return (df.agg(F.min(c).alias("min"), q.alias("_q"), F.avg(c).alias("mean"),
-                   F.max(c).alias("max"), F.count_if(c.isNull()).alias("n_missing"))
-            .select("min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), "mean",
-                    F.col("_q")[2].alias("q3"), "max", "n_missing"))
+    names = ["q1", "median", "q3"]
+    base = df.agg(F.min(c).alias("min"), F.avg(c).alias("mean"),
+                  F.max(c).alias("max"), F.count_if(c.isNull()).alias("n_missing"))
+    q = exact_quantiles(df, [], col, [0.25, 0.5, 0.75], "type7", names)
+    return (attach_quantiles(base, q, [], names)
+            .select("min", "q1", "median", "mean", "q3", "max", "n_missing"))
 
 
 def yearly_coverage(panel: DataFrame, unit: str = "npi", time: str = "year") -> DataFrame:

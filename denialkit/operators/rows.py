@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from denialkit.functions import quantiles as QT
+from denialkit.operators.order_stats import exact_quantiles
 
 
 def keep_first(df: DataFrame, keys: list[str], order_by: str, cols: list[str]) -> DataFrame:
@@ -43,13 +44,16 @@ def sort_rows(df: DataFrame, keys: list[str | Column]) -> DataFrame:
 
 def quantile_cutpoints(df: DataFrame, col: str, probs: list[float],
                        exact: bool = True, accuracy: int = 10_000) -> list[float | None]:
-    """Quantiles of ``col`` over all rows, nulls ignored (one small aggregate).
+    """Quantiles of ``col`` over all rows, nulls ignored; only the values reach
+    the driver.
 
-    Exact values interpolate linearly between order statistics; otherwise they
-    are approximate values of the column.
+    Exact values interpolate linearly between order statistics (ranked by a
+    distributed sort); otherwise they are approximate values of the column.
     """
-    q = QT.type7(col, probs) if exact else QT.approx(col, probs, accuracy)
-    got = df.agg(q.alias("q")).first()["q"]
+    if exact:
+        row = exact_quantiles(df, [], col, probs, "type7").first()
+        return [row[f"q{i}"] for i in range(len(probs))] if row else [None] * len(probs)
+    got = df.agg(QT.approx(col, probs, accuracy).alias("q")).first()["q"]
     return list(got) if got is not None else [None] * len(probs)
 
 

@@ -5,9 +5,9 @@ import random
 
 import pytest
 
-from denialkit.functions import quantiles as Q
 from denialkit.functions.tdist import t_cdf, t_quantile, two_sided_p
 from denialkit.operators import quality as QU
+from denialkit.operators.order_stats import exact_quantiles
 from denialkit.schemas import PROVIDER_YEARS
 from denialkit.sources.csv_io import CsvSchemaError, read_text_csv, read_typed_csv, write_csv
 
@@ -31,10 +31,11 @@ def test_type2_matches_definition(spark):
     random.seed(7)
     rows = [(g, float(random.randint(0, 30))) for g in range(1, 80) for _ in range(g)]
     df = spark.createDataFrame(rows, "g int, x double")
-    got = df.groupBy("g").agg(Q.type2("x", 0.1).alias("a"), Q.type2("x", 0.9).alias("b")).collect()
+    got = exact_quantiles(df, ["g"], "x", [0.1, 0.9], "type2", ["a", "b"]).collect()
     groups = {}
     for g, x in rows:
         groups.setdefault(g, []).append(x)
+    assert len(got) == len(groups)
     for r in got:
         assert r.a == type2_reference(groups[r.g], 1, 10)
         assert r.b == type2_reference(groups[r.g], 9, 10)
@@ -42,7 +43,8 @@ def test_type2_matches_definition(spark):
 
 def test_type7_terciles(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4]], "x double")
-    assert df.agg(Q.type7("x", [1 / 3, 2 / 3])).first()[0] == pytest.approx([2.0, 3.0])
+    row = exact_quantiles(df, [], "x", [1 / 3, 2 / 3], "type7").first()
+    assert [row.q0, row.q1] == pytest.approx([2.0, 3.0])
 
 
 def test_t_distribution():

@@ -13,8 +13,11 @@ distributed sort:
 3. a running count inside each sorted partition plus the total of all earlier
    partitions (a table with one row per partition) gives every distinct value
    the interval of ranks it occupies;
-4. each group's needed ranks (two per quantile) are matched to the interval
-   holding them by an equi-join on the group keys with a range condition.
+4. each group's needed ranks (two per quantile) become global ranks; the
+   partition holding each one is found in the per-partition table (bounded by
+   the partition count, so it is broadcast), and the needs are joined to the
+   ranked values on the partition id with a range condition.  A hot group is
+   thereby read by as many join tasks as partitions it spans.
 
 Two rules are supported (Hyndman and Fan, 1996):
 
@@ -48,13 +51,16 @@ def _running_counts(batches):
         yield pdf
 
 
-def ranked_values(df: DataFrame, by: list[str], value: str) -> DataFrame:
+def ranked_values(df: DataFrame, by: list[str], value: str) -> tuple[DataFrame, DataFrame]:
     """Distinct (group, value) pairs with their count and first 0-based rank.
 
-    Returns (by..., _qv, _qc, _qlo): copies of ``_qv`` hold ranks
-    ``_qlo .. _qlo + _qc - 1`` in the sort of all non-null values by (group,
-    value); ranks within a group are offsets from the group's smallest
-    ``_qlo``.  The sorted pairs are materialized once.
+    Returns ``(ranked, partitions)``.  ``ranked`` has (by..., _qv, _qc, _qlo,
+    _qpid): copies of ``_qv`` hold ranks ``_qlo .. _qlo + _qc - 1`` in the sort
+    of all non-null values by (group, value), and ``_qpid`` is the sorted
+    partition holding them; ranks within a group are offsets from the group's
+    smallest ``_qlo``.  ``partitions`` has one row per sorted partition: its
+    id, first rank ``_qoff`` and number of values ``_qpn``.  The sorted pairs
+    are materialized once.
     """
     pairs = (df.select(*by, F.col(value).cast("double").alias(_V))
              .where(F.col(_V).isNotNull())
@@ -64,12 +70,13 @@ def ranked_values(df: DataFrame, by: list[str], value: str) -> DataFrame:
                .withColumn(_PID, F.spark_partition_id()))
     schema = StructType([*ordered.schema.fields, StructField(_BEFORE, LongType())])
     local = cut_lineage(ordered.mapInPandas(_running_counts, schema), "ranks")
-    # One row per partition: its number of values and the number before it.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (local.groupBy(_PID).agg(F.sum(_C).alias("_qn"))
-               .select(_PID, F.coalesce(F.sum("_qn").over(before), F.lit(0)).alias("_qoff")))
-    return (local.join(F.broadcast(offsets), _PID)
-            .select(*by, _V, _C, (F.col("_qoff") + F.col(_BEFORE)).alias("_qlo")))
+    partitions = (local.groupBy(_PID).agg(F.sum(_C).alias("_qpn"))
+                  .select(_PID, "_qpn",
+                          F.coalesce(F.sum("_qpn").over(before), F.lit(0)).alias("_qoff")))
+    ranked = (local.join(F.broadcast(partitions.select(_PID, "_qoff")), _PID)
+              .select(*by, _V, _C, (F.col("_qoff") + F.col(_BEFORE)).alias("_qlo"), _PID))
+    return ranked, partitions
 
 
 def _needs(n: Column, p: float, rule: str) -> tuple[Column, Column, Column, Column]:
@@ -101,8 +108,9 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     default ``q0``, ``q1``, ...).  Null group keys form their own group.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
-    ranked = ranked_values(df, by, value)
-    groups = ranked.groupBy(*by).agg(F.min("_qlo").alias("_qstart"), F.sum(_C).alias("_qn"))
+    ranked, partitions = ranked_values(df, by, value)
+    groups = ranked.groupBy(*by).agg(F.min("_qlo").alias("_qstart"), F.sum(_C).alias("_qn"),
+                                     F.min(_PID).alias("_qp0"), F.max(_PID).alias("_qp1"))
     wanted = []
     for i, p in enumerate(probs):
         lo, hi, wlo, whi = _needs(F.col("_qn"), p, rule)
@@ -110,16 +118,26 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
                             lo.cast("long").alias("_qrank")),
                    F.struct(F.lit(i).alias("_qi"), F.lit(1).alias("_qside"),
                             hi.cast("long").alias("_qrank"))]
-    needs = (groups.select(*[F.col(c).alias(f"_k_{c}") for c in by], "_qstart", "_qn",
+    needs = (groups.select("_qstart", "_qn", "_qp0", "_qp1",
                            F.explode(F.array(*wanted)).alias("_w"))
-             .select("*", (F.col("_qstart") + F.col("_w._qrank")).alias("_qat")))
-    keys = [ranked[c].eqNullSafe(needs[f"_k_{c}"]) for c in by]
-    hold = (F.col("_qat") >= F.col("_qlo")) & (F.col("_qat") < F.col("_qlo") + F.col(_C))
-    cond = reduce(lambda a, b: a & b, keys, hold)
-    if not by:
-        needs = F.broadcast(needs)  # one group: exactly two rows per quantile
-    hits = ranked.join(needs, cond).select(*by, "_qn", F.col("_w._qi").alias("_qi"),
-                                            F.col("_w._qside").alias("_qside"), _V)
+             .select("_qn", "_qp0", "_qp1", (F.col("_qstart") + F.col("_w._qrank")).alias("_qat"),
+                     F.col("_w._qi").alias("_qi"), F.col("_w._qside").alias("_qside")))
+    cols = ["_qn", "_qat", "_qi", "_qside", "_npid"]
+    # A group inside one sorted partition names it directly.  Each partition
+    # boundary splits at most one group, so fewer groups than partitions span
+    # several; their needs are placed against the per-partition table (one row
+    # per partition, broadcast): both sides are bounded by the partition count.
+    single = (needs.where(F.col("_qp0") == F.col("_qp1"))
+              .withColumn("_npid", F.col("_qp0")).select(*cols))
+    span = partitions.select(F.col(_PID).alias("_npid"), "_qoff", "_qpn")
+    inside = (F.col("_qat") >= F.col("_qoff")) & (F.col("_qat") < F.col("_qoff") + F.col("_qpn"))
+    several = (needs.where(F.col("_qp0") < F.col("_qp1"))
+               .join(F.broadcast(span), inside).select(*cols))
+    located = single.unionByName(several)
+    # Global ranks are unique, so the partition and the rank pick one value.
+    hold = ((F.col(_PID) == F.col("_npid")) & (F.col("_qat") >= F.col("_qlo"))
+            & (F.col("_qat") < F.col("_qlo") + F.col(_C)))
+    hits = ranked.join(located, hold).select(*by, "_qn", "_qi", "_qside", _V)
     picks = []
     for i in range(len(probs)):
         for side in (0, 1):

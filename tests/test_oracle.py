@@ -1,11 +1,14 @@
-"""Jobs against their reference SQL, run in DuckDB over the same tables (sf0.01)."""
+"""Jobs against their reference SQL, run in DuckDB over the same tables (sf0.01 and
+the small tables with nulls and repeated keys)."""
 
 import math
+import os
 
 import duckdb
 import pytest
 
 from denialkit.jobs import claims, geography, panel, stores, study, sql_text
+from tests.conftest import data_root
 from tests.helpers import norm
 
 TABLES = ["claim_headers", "claim_lines", "provider_years", "zip_county", "county_state",
@@ -66,12 +69,18 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    """The sf0.01 tables, and the small tables with nulls, repeated rows and keys."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
@@ -96,7 +105,7 @@ def same(a, b):
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[1] + ":" + c[0].__name__ for c in CASES])
-def test_against_sql(spark, duck, sf001, job, sql):
-    got = canonical(job(spark, sf001).collect())
+def test_against_sql(spark, duck, folder, job, sql):
+    got = canonical(job(spark, folder).collect())
     want = canonical(duck.sql(sql_text(sql)).fetchall())
     assert same(got, want), (len(got), len(want), got[:3], want[:3])

@@ -36,8 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir`` or the directory already set
-    on the context).  When neither is set, a folder under the SQL warehouse,
-    which a cluster keeps on shared storage, is registered as checkpoint folder.
+    on the context).  When neither is set, a single-machine (``local``) session
+    registers a folder under its SQL warehouse; any other session must name a
+    folder on shared storage, because a machine-local folder would not survive
+    the loss of the executors that wrote it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage "
+                               "(HDFS, object store) for the derived tables of the jobs")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_denialkit_checkpoints"
     sc.setCheckpointDir(configured)

@@ -21,3 +21,11 @@ def test_year_range_reaches_the_scan(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(year,2012)" in plan and "LessThanOrEqual(year,2014)" in plan
     assert {r.year for r in df.select("year").distinct().collect()} == {2012, 2013, 2014}
+
+
+def test_checkpoint_root_reads_the_session(spark):
+    from denialkit.session import checkpoint_root, new_work_dir
+    root = checkpoint_root(spark)
+    assert root and root == spark.sparkContext.getCheckpointDir()
+    a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
+    assert a != b and a.startswith(root.rstrip("/") + "/x-")

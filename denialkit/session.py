@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Folders this process created under the checkpoint folder, per application,
+# so that release_work_dirs removes those and nothing else.
+_OWN_DIRS: dict[str, list[str]] = {}
+_OWN_LOCK = threading.Lock()
+
 # Settings every job relies on: UTC timestamps, adaptive execution with
 # skew-join splitting and runtime broadcast conversion, no web UI.
 DEFAULT_CONF = {
@@ -57,8 +63,44 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, uniquely named folder under the shared checkpoint folder.
+
+    The name is recorded, so ``release_work_dirs`` can remove it later.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    with _OWN_LOCK:
+        _OWN_DIRS.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def delete_own_dir(spark: SparkSession, path: str) -> bool:
+    """Delete one folder handed out by ``new_work_dir`` in this application.
+
+    Refuses any other path, so a path from an argument, a setting or the data
+    is never removed.  Returns whether something was deleted.
+    """
+    app = spark.sparkContext.applicationId
+    with _OWN_LOCK:
+        own = _OWN_DIRS.get(app, [])
+        if path not in own:
+            raise ValueError(f"{path} was not created by this application")
+        own.remove(path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.delete(hpath, True))
+
+
+def release_work_dirs(spark: SparkSession) -> list[str]:
+    """Remove every folder this application created under the checkpoint folder
+    (derived tables, staging tables, default output folders).
+
+    Call it once the results of the jobs have been consumed: a returned
+    DataFrame may still read from these folders.  Returns the removed paths.
+    """
+    with _OWN_LOCK:
+        paths = list(_OWN_DIRS.get(spark.sparkContext.applicationId, []))
+    return [p for p in paths if delete_own_dir(spark, p)]
 
 
 def cut_lineage(df, label: str = "stage"):

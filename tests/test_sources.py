@@ -29,3 +29,20 @@ def test_checkpoint_root_reads_the_session(spark):
     assert root and root == spark.sparkContext.getCheckpointDir()
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a != b and a.startswith(root.rstrip("/") + "/x-")
+
+
+def test_release_removes_only_folders_made_here(spark, scratch):
+    import os
+
+    from denialkit.session import cut_lineage, delete_own_dir, release_work_dirs
+    kept = f"{scratch}/not_ours"
+    spark.range(3).write.parquet(kept)
+    staged = cut_lineage(spark.range(5), "release_check")
+    assert staged.count() == 5
+    with pytest.raises(ValueError, match="not created by this application"):
+        delete_own_dir(spark, kept)
+    removed = release_work_dirs(spark)
+    assert any("/release_check-" in p for p in removed)
+    assert not any(p.startswith(kept) for p in removed)
+    assert os.path.exists(kept) and spark.read.parquet(kept).count() == 3
+    assert release_work_dirs(spark) == []

@@ -126,13 +126,14 @@ def link_similar(sets: DataFrame, num: int, den: int) -> DataFrame:
         .select("block", "n", F.ceil(F.greatest(F.col("n") / TASK_SETS, F.col("total") / TASK_SHINGLES))
                 .cast("int").alias("parts")), "blocks")
     compare = _compare(num, den)
+    # Rows are dealt anew by part: after a join by block, a whole block would share a task.
     spot = F.xxhash64("node")
     shared = F.pmod(F.xxhash64(spot), F.ceil(F.col("n") / SHARED_SETS)) == 0
     dealt = (sets.join(blocks, "block").withColumn("part", F.explode(
         F.when((F.col("parts") > 1) & shared, F.sequence(F.lit(0), F.col("parts") - 1))
         .otherwise(F.array(F.pmod(spot, F.col("parts")).cast("int"))))))
     links = cut_lineage(dealt.withColumn("label", F.col("node")).select("block", "part", "node", "label", "shingles")
-                        .groupBy("block", "part").applyInArrow(compare, "a long, b long"), "similar")
+                        .repartition("block", "part").groupBy("block", "part").applyInArrow(compare, "a long, b long"), "similar")
     large = blocks.where("parts > 1")
     if large.isEmpty():
         return links
@@ -150,6 +151,6 @@ def link_similar(sets: DataFrame, num: int, den: int) -> DataFrame:
     rest = (members.where("label <> main").withColumn("i", row)
             .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     columns = ["block", "i", "j", "node", "label", "shingles"]
-    more = (every.select(columns).union(rest.select(columns)).groupBy("block", "i", "j")
+    more = (every.select(columns).union(rest.select(columns)).repartition("block", "i", "j").groupBy("block", "i", "j")
             .applyInArrow(compare, "a long, b long"))
     return links.union(cut_lineage(more, "similar"))

@@ -14,8 +14,9 @@ from denialkit.llm.lattice import Lattice, rank_scores, vocabulary
 from denialkit.llm.words import find_words, signed, slices
 from denialkit.session import cut_lineage
 
-# Counts of this many frequent words go to every task; the others are joined.
-COMMON_WORDS = 1 << 18
+# Counts of words with this share of all tokens or more go to every task; the others are
+# joined.  By their share, there are two million such words at most.
+COMMON_SHARE = 1 / (1 << 21)
 FOLD_WORDS = 3_000_000
 SMOOTHING = 0.1
 # Times a task goes over its first words to settle the pieces' scores.
@@ -80,8 +81,8 @@ def score_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc
     words, which new words resemble, use it.  Every byte is a piece, so every text has a
     probability.  A null or empty text is one end.  Repeated rows score alike.
 
-    Word counts are joined to the documents' words; counts of the most frequent words,
-    a fixed number, are sent to the tasks instead.
+    Word counts are joined to the documents' words; counts of the most frequent words
+    are sent to the tasks instead.
     """
     texts = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
              .withColumn("held_out", held_out("id")))
@@ -99,7 +100,7 @@ def score_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc
     discount = (seen["once"] + SMOOTHING) / (seen["once"] + 2 * seen["twice"] + 2 * SMOOTHING)
     mass = max(1.0, total)
     new = (discount * seen["types"] + SMOOTHING) / mass
-    common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
+    common = words.where(F.col("n") >= total * COMMON_SHARE).toPandas().sort_values("key")
     known = docs.sparkSession.sparkContext.broadcast(
         (common["key"].to_numpy(np.int64), common["n"].to_numpy(float), piece_scores(used)))
     end_base = float(np.log10((ends + SMOOTHING) / whole))

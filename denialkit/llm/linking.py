@@ -68,14 +68,34 @@ def key_links(keys: DataFrame) -> DataFrame:
             .where("node <> b").select(F.col("node").alias("a"), "b").distinct())
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links with the same components within a task: each node to the smallest of its own."""
+    table = [(b.column("a").to_numpy(), b.column("b").to_numpy()) for b in batches]
+    if table:
+        a, b = (np.concatenate(x) for x in zip(*table))
+        node, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+        a, b = at[:len(a)], at[len(a):]
+        root = np.arange(len(node))
+        while len(a):
+            low = np.minimum(a, b)
+            np.minimum.at(root, np.maximum(a, b), low)
+            while (root != root[root]).any():
+                root = root[root]
+            a, b = root[a], root[b]
+            a, b = a[a != b], b[a != b]
+        use = root != np.arange(len(node))
+        yield pa.record_batch({"a": node[use], "b": node[root[use]]})
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links ``(a, b)``: one row ``(node, component)`` per node
     that has a link.  ``component`` is one of the group's nodes.
 
-    Each pass points every node at its smallest neighbour and shrinks the links to the
-    nodes pointed at, so long chains take few passes.  Passes are stored as tables.
+    Each pass first joins what is linked within a task, then points every node at its
+    smallest neighbour and shrinks the links to the nodes pointed at, so long chains take
+    few passes.  Passes are stored as tables.
     """
-    left = cut_lineage(links.select("a", "b").where("a <> b"), "links")
+    left = cut_lineage(links.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long"), "links")
     steps = []
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
@@ -85,7 +105,8 @@ def components(links: DataFrame) -> DataFrame:
         steps.append(step)
         ends = [step.select(F.col("node").alias(c), F.col("component").alias(f"to_{c}")) for c in "ab"]
         left = cut_lineage(left.join(ends[0], "a").join(ends[1], "b").where("to_a <> to_b")
-                           .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), "links")
+                           .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+                           .mapInArrow(_contract, "a long, b long"), "links")
     if not steps:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = steps[0]

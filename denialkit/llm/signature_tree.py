@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 BITS = 1024
-FAN = 16
+FAN = 64
 
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:

@@ -91,17 +91,19 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of links ``(a, b)``: one row ``(node, component)`` per node
     that has a link.  ``component`` is one of the group's nodes.
 
-    Each pass first joins what is linked within a task, then points every node at its
-    smallest neighbour and shrinks the links to the nodes pointed at, so long chains take
-    few passes.  Passes are stored as tables.
+    Each pass first joins what is linked within a task, then points every node at the
+    first of itself and its neighbours in a random order, new in each pass, and shrinks
+    the links to the nodes pointed at.  About half of them go in a pass, in long chains
+    too.  Passes are stored as tables.
     """
     left = cut_lineage(links.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long"), "links")
     steps = []
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
-        step = cut_lineage(both.groupBy(F.col("a").alias("node"))
-                           .agg(F.min("b").alias("low"))
-                           .select("node", F.least("node", "low").alias("component")), "labels")
+        drawn = [F.struct(F.xxhash64(c, F.lit(len(steps))).alias("draw"), F.col(c).alias("node")) for c in "ab"]
+        step = cut_lineage(both.groupBy("a").agg(F.min(drawn[1]).alias("low"))
+                           .select(F.col("a").alias("node"), F.least(drawn[0], "low")["node"].alias("component")),
+                           "labels")
         steps.append(step)
         ends = [step.select(F.col("node").alias(c), F.col("component").alias(f"to_{c}")) for c in "ab"]
         left = cut_lineage(left.join(ends[0], "a").join(ends[1], "b").where("to_a <> to_b")

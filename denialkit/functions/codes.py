@@ -56,14 +56,17 @@ def provider_id_kind(npi: str | Column) -> Column:
     return expr
 
 
-def whole_number(text: str | Column) -> Column:
-    """Integer value of a numeric text, truncated toward zero; null when not a number.
+def whole_number(text: str | Column, truncate: bool = True) -> Column:
+    """Integer value of a numeric text; null when not a number.
 
-    '05', '5.0' and ' 5 ' give 5.  ANSI casts would raise on bad text, so the
-    text goes through ``try_cast`` to double first; NaN and infinities give null.
+    '05', '5.0' and ' 5 ' give 5.  A fraction is truncated toward zero, or null without
+    ``truncate``.  Casts to double also take texts such as '5d', so a pattern goes first.
     """
-    as_double = F.trim(col(text)).try_cast("double")
-    finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(2147483648.0))
+    bare = F.trim(col(text))
+    as_double = F.when(bare.rlike(r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"), bare.try_cast("double"))
+    finite = as_double.isNotNull() & (F.abs(as_double) < F.lit(2147483648.0))
+    if not truncate:
+        finite &= as_double == F.floor(as_double)
     return F.when(finite, F.floor(F.abs(as_double)) * F.signum(as_double)).cast("int")
 
 

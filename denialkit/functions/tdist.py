@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+from denialkit.functions.fdist import regularized_beta
+
 
 def _prob_within(t: float, df: int) -> float:
     """A(t|df) = P(|T| <= t) for t >= 0."""
@@ -47,7 +49,7 @@ def two_sided_p(t: float | None, df: int) -> float | None:
     """Two-sided p-value of a t statistic; None when undefined."""
     if t is None or math.isnan(t) or df < 1:
         return None
-    return max(0.0, min(1.0, 1.0 - _prob_within(abs(t), df)))
+    return regularized_beta(df / 2, 0.5, df / (df + t * t))
 
 
 def t_quantile(q: float, df: int) -> float:

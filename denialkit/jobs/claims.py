@@ -13,7 +13,7 @@ from denialkit.operators import intake as I
 from denialkit.operators import quality as Q
 from denialkit.plans import denial_panel as P
 from denialkit.schemas import DENIAL_MEASURES
-from denialkit.session import new_work_dir
+from denialkit.session import cut_lineage, new_work_dir
 from denialkit.sources import panel_store as S
 from denialkit.sources.tables import read_claims, read_table, scan_claims
 
@@ -112,7 +112,7 @@ def build_denial_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_denial_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact per-year profile of the denial panel (percentiles averaged at jumps)."""
-    return yearly_profile(denial_panel(spark, data_dir), exact=True)
+    return yearly_profile(cut_lineage(denial_panel(spark, data_dir)), exact=True)
 
 
 def approx_yearly_denial_profile(spark: SparkSession, data_dir: str) -> DataFrame:

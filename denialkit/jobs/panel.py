@@ -144,9 +144,8 @@ def export_analysis_panel_csv(spark: SparkSession, data_dir: str,
 
 def time_varying_treatment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider-years placed by that year's ZIP instead of the baseline ZIP."""
-    from denialkit.functions.joins import broadcast_if_small
     dwa = _with_attributes(spark, data_dir).where(F.col("zip5").isNotNull())
-    xw = broadcast_if_small(inputs.crosswalk(spark, data_dir)
+    xw = (inputs.crosswalk(spark, data_dir)
                             .select("zip5", "ssastate", "area", "first_treat_year", "ever_treated"))
     joined = dwa.select("npi", "year", "zip5").join(xw, "zip5", "inner").where(F.col("area").isNotNull())
     ever, first, year = F.col("ever_treated"), F.col("first_treat_year"), F.col("year")

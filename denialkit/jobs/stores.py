@@ -13,7 +13,7 @@ from denialkit.functions.codes import is_valid_provider
 from denialkit.operators.claims import CLAIM_MONTH_KEY
 from denialkit.plans import denial_panel as P
 from denialkit.schemas import DENIAL_PANEL
-from denialkit.session import new_work_dir
+from denialkit.session import cut_lineage, new_work_dir
 from denialkit.sources import panel_store as S
 from denialkit.sources.tables import read_claims
 
@@ -22,12 +22,12 @@ log = logging.getLogger("denialkit")
 
 def arrived_before(df: DataFrame, cutoff: str) -> DataFrame:
     """Rows received strictly before ``cutoff`` (a UTC timestamp literal)."""
-    return df.where(F.col("rcvd_ts") < F.to_timestamp(F.lit(cutoff)))
+    return df.where(F.col("rcvd_ts") < F.to_timestamp(F.lit(f"{cutoff}+00:00")))
 
 
 def arrived_from(df: DataFrame, cutoff: str) -> DataFrame:
     """Rows received at or after ``cutoff``."""
-    return df.where(F.col("rcvd_ts") >= F.to_timestamp(F.lit(cutoff)))
+    return df.where(F.col("rcvd_ts") >= F.to_timestamp(F.lit(f"{cutoff}+00:00")))
 
 
 def rebuild_year(spark: SparkSession, headers: DataFrame, lines: DataFrame,
@@ -97,8 +97,8 @@ def merge_late_claims(spark: SparkSession, headers: DataFrame, lines: DataFrame,
     Affected provider-years are recomputed from all claims (their lines, and the
     headers of those lines' claims only) and replaced in place by (npi, year).
     """
-    affected = affected_provider_years(headers, lines, arrived_from(headers, cutoff),
-                                       arrived_from(lines, cutoff))
+    affected = cut_lineage(affected_provider_years(headers, lines, arrived_from(headers, cutoff),
+                                                   arrived_from(lines, cutoff)), "affected")
     their_lines = lines.join(affected.withColumnRenamed("npi", "prf_physn_npi"),
                              ["prf_physn_npi", "year"], "left_semi")
     their_headers = headers.join(their_lines.select(*CLAIM_MONTH_KEY).distinct(),

@@ -60,12 +60,11 @@ def attach_claim_flag(valid_lines: DataFrame, flag_sets: DataFrame) -> DataFrame
     ``copies`` is the number of distinct flags of the claim (1 or 2): a line of a
     claim with both a denied and a paid header counts twice, once per flag.
     """
-    # Shuffle hash join with the flag side as build side: it holds at most one
-    # compact row per claim-month, while the (much larger) lines only stream
-    # through.  Neither side is ever broadcast, whatever the size estimates say.
+    # A sort-merge join spills, so a large partition needs no more memory, and neither
+    # side is broadcast, whatever the size estimates say.
     return (valid_lines
             .select(F.col("prf_physn_npi").alias("npi"), *CLAIM_MONTH_KEY, "line_sbmtd_chrg_amt")
-            .join(flag_sets.hint("shuffle_hash"), CLAIM_MONTH_KEY, "inner")
+            .join(flag_sets.hint("merge"), CLAIM_MONTH_KEY, "inner")
             .withColumn("copies", F.col("paid") + F.col("denied")))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from denialkit.functions.codes import pad_code, whole_number
-from denialkit.functions.joins import broadcast_if_small
 from denialkit.operators.rows import keep_first
 
 # Virginia counties that stay with the never-changed northern jurisdiction:
@@ -52,11 +51,12 @@ def dominant_county(zc_norm: DataFrame) -> DataFrame:
     return zc_norm.groupBy("zip5").agg(F.max_by("fipscounty", order).alias("fipscounty"))
 
 
-def clean_county_state(cs: DataFrame) -> DataFrame:
+def clean_county_state(cs: DataFrame, truncate: bool = True) -> DataFrame:
     """County lookup: padded county, numeric state code, abbreviation; rows whose
-    state code is not a number are dropped; the lowest source row per county wins."""
+    state code is not a number are dropped; the lowest source row per county wins.
+    Without ``truncate`` a fractional code is no number either."""
     parsed = cs.select(pad_code("fipscounty").alias("fipscounty"),
-                       whole_number("ssastate").alias("ssastate"),
+                       whole_number("ssastate", truncate).alias("ssastate"),
                        F.col("state").alias("state_abbr"), "src_row")
     return keep_first(parsed.where(F.col("ssastate").isNotNull()), ["fipscounty"], "src_row",
                       ["ssastate", "state_abbr"])
@@ -85,13 +85,13 @@ def collapse_transitions(mt: DataFrame, exclude: str = EXCLUDED_STATE_NAME) -> D
 
 def attach_state(zips: DataFrame, counties: DataFrame) -> DataFrame:
     """Left join of the county lookup on fipscounty (ZIPs without a state keep nulls)."""
-    return zips.join(broadcast_if_small(counties), "fipscounty", "left").select(
+    return zips.join(counties, "fipscounty", "left").select(
         "zip5", "fipscounty", "ssastate", "state_abbr")
 
 
 def attach_state_timing(zips: DataFrame, timing: DataFrame) -> DataFrame:
     """Left join of the state timing on ssastate = state."""
-    t = broadcast_if_small(timing.withColumnRenamed("state", "_state"))
+    t = timing.withColumnRenamed("state", "_state")
     return (zips.join(t, zips["ssastate"] == t["_state"], "left").drop("_state"))
 
 

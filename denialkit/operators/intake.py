@@ -3,7 +3,7 @@ providers, arrival lags and the quarantine of lines the panel cannot use."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from denialkit.functions.codes import DENIED_CODE, denial_flag, is_valid_provider
@@ -69,9 +69,15 @@ def invalid_provider_counts(lines: DataFrame) -> DataFrame:
                  F.sum("line_sbmtd_chrg_amt").cast(MONEY_SUM).alias("charge")))
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def arrival_lag_months(year: str = "year", month: str = "month", ts: str = "rcvd_ts"):
     """Calendar months between the service month and the arrival month (UTC)."""
-    return ((F.year(ts) * 12 + F.month(ts)) - (F.col(year) * 12 + F.col(month))).cast("int")
+    day = utc_date(ts)
+    return ((F.year(day) * 12 + F.month(day)) - (F.col(year) * 12 + F.col(month))).cast("int")
 
 
 def stack_sources(named: list[tuple[str, DataFrame]], cols: list[str]) -> DataFrame:

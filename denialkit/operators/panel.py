@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from denialkit.functions.codes import empty_as_null
-from denialkit.functions.joins import broadcast_if_small
 from denialkit.operators.rows import baseline_value
 
 # Cohort code of providers whose contractor never changed.
@@ -41,14 +40,14 @@ def baseline_zip(panel: DataFrame) -> DataFrame:
 
 def lookup_baseline_treatment(baseline: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Treatment columns of each provider's baseline ZIP (null when unknown)."""
-    return baseline.join(broadcast_if_small(crosswalk.select("zip5", *TREATMENT_COLS)),
+    return baseline.join(crosswalk.select("zip5", *TREATMENT_COLS),
                          "zip5", "left").select("npi", "zip5", *TREATMENT_COLS)
 
 
 def lookup_yearly_area(panel: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Area of every provider-year that has a ZIP."""
     return (panel.where(F.col("zip5").isNotNull()).select("npi", "year", "zip5")
-            .join(broadcast_if_small(crosswalk.select("zip5", "area")), "zip5", "left")
+            .join(crosswalk.select("zip5", "area"), "zip5", "left")
             .select("npi", "year", "zip5", "area"))
 
 
@@ -93,7 +92,7 @@ def attach_baseline_and_movers(panel: DataFrame, crosswalk: DataFrame) -> DataFr
     ZIP by year) and the distinct-area test of the mover flag; both crosswalk
     lookups are broadcast joins, so no per-provider table is joined back.
     """
-    xw = broadcast_if_small(crosswalk.select("zip5", *TREATMENT_COLS))
+    xw = crosswalk.select("zip5", *TREATMENT_COLS)
     yearly = (panel
               .join(xw.select(F.col("zip5").alias("_yzip"), F.col("area").alias("_yarea")),
                     F.col("zip5") == F.col("_yzip"), "left")

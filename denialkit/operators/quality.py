@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from denialkit.functions import quantiles as Q
 from denialkit.operators.order_stats import attach_quantiles, exact_quantiles
 from denialkit.operators.rows import stack_tables
+from denialkit.session import new_work_dir
 
 log = logging.getLogger("denialkit")
 
@@ -33,10 +34,12 @@ def duplicate_keys(df: DataFrame, keys: list[str], source: str | None = None) ->
 
 
 def require_empty(check: DataFrame, message: str) -> None:
-    """Raise ``DataCheckFailed`` when the check returned any row."""
+    """Raise ``DataCheckFailed`` when the check returned any row.  All rows are stored,
+    and the message states their number and the table."""
     if not check.isEmpty():
-        sample = [r.asDict() for r in check.limit(5).collect()]
-        raise DataCheckFailed(f"{message}: e.g. {sample}")
+        path = new_work_dir(check.sparkSession, "failed_check")
+        check.write.parquet(path)
+        raise DataCheckFailed(f"{message}: {check.sparkSession.read.parquet(path).count()} rows, listed in {path}")
 
 
 def row_count(df: DataFrame, label: str, label_col: str = "label") -> DataFrame:
@@ -50,9 +53,9 @@ def row_counts(named: list[tuple[str, DataFrame]], label_col: str = "label") ->
     return stack_tables([row_count(df, label, label_col) for label, df in named])
 
 
-def log_rows(df: DataFrame, title: str, max_rows: int = 200) -> None:
-    """Write a small report DataFrame to the package log."""
-    rows = df.limit(max_rows).collect()
+def log_rows(df: DataFrame, title: str) -> None:
+    """Write all rows of a report to the package log."""
+    rows = df.collect()
     log.info("%s\n%s", title, "\n".join(str(r.asDict()) for r in rows))
 
 

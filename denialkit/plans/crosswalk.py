@@ -11,7 +11,7 @@ from denialkit.schemas import CROSSWALK, column_names
 def zip_state(zip_county: DataFrame, county_state: DataFrame) -> DataFrame:
     """Each ZIP's dominant county with its state code and abbreviation."""
     zips = G.dominant_county(G.normalize_zip_county(zip_county))
-    return G.attach_state(zips, G.clean_county_state(county_state))
+    return G.attach_state(zips, G.clean_county_state(county_state, truncate=False))
 
 
 def crosswalk_before_overrides(zip_county: DataFrame, county_state: DataFrame,

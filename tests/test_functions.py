@@ -89,3 +89,43 @@ def test_f_tail_matches_t_for_one_numerator_df():
     assert regularized_beta(2.0, 3.0, 0.4) == pytest.approx(0.5248, abs=1e-12)
     # F(2, 2): P(F > f) = 1 / (1 + f)
     assert f_upper_tail(3.0, 2, 2) == pytest.approx(0.25, rel=1e-12)
+
+
+def test_whole_number_takes_only_numbers(spark):
+    from denialkit.functions.codes import whole_number
+    texts = ["05", " 5.0 ", "5.5", "5d", "5F", "NaN", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = rows.select(whole_number("t").alias("a"), whole_number("t", truncate=False).alias("b")).collect()
+    assert [r.a for r in got] == [5, 5, 5, None, None, None, None, None]
+    assert [r.b for r in got] == [5, 5, None, None, None, None, None, None]
+
+
+def test_small_p_values_keep_their_digits():
+    from denialkit.functions.tdist import two_sided_p
+    assert abs(two_sided_p(12.0, 50) / 2.5e-16 - 1) < 0.1
+
+
+def test_utc_dates_in_any_session_zone(spark):
+    from denialkit.operators.intake import utc_date
+    rows = spark.sql("select timestamp '2020-03-01 02:00:00+00:00' ts")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert str(rows.select(utc_date("ts")).first()[0]) == "2020-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reports_log_every_row(spark, caplog):
+    from denialkit.operators.quality import log_rows
+    with caplog.at_level("INFO", logger="denialkit"):
+        log_rows(spark.range(300), "ids")
+    assert caplog.text.count("'id'") == 300
+
+
+def test_claim_join_can_spill(spark, capsys):
+    from denialkit.operators.claims import attach_claim_flag
+    key = "year int, month int, bene_id string, clm_id string"
+    lines = spark.createDataFrame([(1, 1, "b", "c", "n", 1)], f"{key}, prf_physn_npi string, line_sbmtd_chrg_amt int")
+    attach_claim_flag(lines, spark.createDataFrame([(1, 1, "b", "c", 1, 0)], f"{key}, paid int, denied int")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

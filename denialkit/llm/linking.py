@@ -92,15 +92,16 @@ def components(links: DataFrame) -> DataFrame:
     that has a link.  ``component`` is one of the group's nodes.
 
     Each pass first joins what is linked within a task, then points every node at the
-    first of itself and its neighbours in a random order, new in each pass, and shrinks
-    the links to the nodes pointed at.  About half of them go in a pass, in long chains
-    too.  Passes are stored as tables.
+    first of itself and its neighbours, and shrinks the links to the nodes pointed at.
+    Nodes are taken by number and at random in turn: the former finishes stars at once,
+    the latter halves long chains.  Passes are stored as tables.
     """
     left = cut_lineage(links.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long"), "links")
     steps = []
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
-        drawn = [F.struct(F.xxhash64(c, F.lit(len(steps))).alias("draw"), F.col(c).alias("node")) for c in "ab"]
+        drawn = [F.struct((F.xxhash64(c, F.lit(len(steps))) if len(steps) % 2 else F.lit(0)).alias("draw"),
+                          F.col(c).alias("node")) for c in "ab"]
         step = cut_lineage(both.groupBy("a").agg(F.min(drawn[1]).alias("low"))
                            .select(F.col("a").alias("node"), F.least(drawn[0], "low")["node"].alias("component")),
                            "labels")

@@ -17,6 +17,9 @@ from denialkit.session import cut_lineage
 FOLD_KEYS = 2_000_000
 KEY_SCHEMA = "key long, node long, first long"
 
+# Links held in a task while components are searched: some 200 MB with working arrays.
+TASK_LINKS = 2_000_000
+
 # A group of candidate sets is compared in one task up to this many sets and shingles;
 # larger groups are split.
 TASK_SETS = 2000
@@ -62,43 +65,74 @@ def fold_keys(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Rec
 
 def key_links(keys: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes sharing a key, from ``fold_keys`` rows:
-    each node to the smallest one of its key."""
+    each node to the smallest one of its key.  Links may repeat."""
     first = F.min("node").over(Window.partitionBy("key"))
     return (keys.select("node", F.coalesce("first", first).alias("b"))
-            .where("node <> b").select(F.col("node").alias("a"), "b").distinct())
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links with the same components within a task: each node to the smallest of its own."""
-    table = [(b.column("a").to_numpy(), b.column("b").to_numpy()) for b in batches]
-    if table:
-        a, b = (np.concatenate(x) for x in zip(*table))
-        node, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-        a, b = at[:len(a)], at[len(a):]
-        root = np.arange(len(node))
-        while len(a):
-            low = np.minimum(a, b)
-            np.minimum.at(root, np.maximum(a, b), low)
-            while (root != root[root]).any():
-                root = root[root]
-            a, b = root[a], root[b]
-            a, b = a[a != b], b[a != b]
-        use = root != np.arange(len(node))
-        yield pa.record_batch({"a": node[use], "b": node[root[use]]})
-
-
-def components(links: DataFrame) -> DataFrame:
+            .where("node <> b").select(F.col("node").alias("a"), "b"))
+
+
+def _stars(links: list[np.ndarray]) -> np.ndarray:
+    """Each node of ``links`` (rows of two nodes) with the smallest node connected to it."""
+    node, at = np.unique(np.concatenate(links), return_inverse=True)
+    a, b = at.reshape(-1, 2).T
+    root = np.arange(len(node))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return np.stack([node, node[root]], 1)
+
+
+def _contract(task_links: int):
+    """Fewer links with the same components within a task: each node to the smallest of
+    its own.  About ``task_links`` links are held at a time."""
+    def fewer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        size = 0
+
+        def fold() -> np.ndarray:
+            stars = _stars(held)
+            return stars[stars[:, 0] != stars[:, 1]]
+
+        for batch in batches:
+            held.append(np.stack([batch.column("a").to_numpy(), batch.column("b").to_numpy()], 1))
+            size += len(held[-1])
+            if size >= task_links:
+                held = [fold()]
+                size = len(held[0])
+                if 2 * size >= task_links:
+                    yield pa.record_batch({"a": held[0][:, 0], "b": held[0][:, 1]})
+                    held, size = [], 0
+        if size:
+            last = fold()
+            yield pa.record_batch({"a": last[:, 0], "b": last[:, 1]})
+    return fewer
+
+
+def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of all links of a task."""
+    held = [np.stack([b.column("a").to_numpy(), b.column("b").to_numpy()], 1) for b in batches]
+    if held:
+        stars = _stars(held)
+        yield pa.record_batch({"node": stars[:, 0], "component": stars[:, 1]})
+
+
+def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Connected components of links ``(a, b)``: one row ``(node, component)`` per node
     that has a link.  ``component`` is one of the group's nodes.
 
-    Each pass first joins what is linked within a task, then points every node at the
-    first of itself and its neighbours, and shrinks the links to the nodes pointed at.
-    Nodes are taken by number and at random in turn: the former finishes stars at once,
-    the latter halves long chains.  Passes are stored as tables.
+    Links shrink as in a tree reduction.  Each pass joins what is linked within a task,
+    then points every node at the first of itself and its neighbours, and goes on with
+    the links between the nodes pointed at, until ``task_links`` or fewer are left; one
+    task labels those.  Nodes are taken by number and at random in turn: the former
+    finishes stars at once, the latter halves long chains.  Passes are stored as tables.
     """
-    left = cut_lineage(links.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long"), "links")
-    steps = []
-    while not left.isEmpty():
+    contract = _contract(task_links)
+    left = cut_lineage(links.select("a", "b").where("a <> b").mapInArrow(contract, "a long, b long"), "links")
+    steps: list[DataFrame] = []
+    while left.count() > task_links:
         both = left.union(left.select("b", "a"))
         drawn = [F.struct((F.xxhash64(c, F.lit(len(steps))) if len(steps) % 2 else F.lit(0)).alias("draw"),
                           F.col(c).alias("node")) for c in "ab"]
@@ -109,9 +143,8 @@ def components(links: DataFrame) -> DataFrame:
         ends = [step.select(F.col("node").alias(c), F.col("component").alias(f"to_{c}")) for c in "ab"]
         left = cut_lineage(left.join(ends[0], "a").join(ends[1], "b").where("to_a <> to_b")
                            .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
-                           .mapInArrow(_contract, "a long, b long"), "links")
-    if not steps:
-        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                           .mapInArrow(contract, "a long, b long"), "links")
+    steps.append(cut_lineage(left.coalesce(1).mapInArrow(_label, "node long, component long"), "labels"))
     found = steps[0]
     for step in steps[1:]:
         later = step.select(F.col("node").alias("component"), F.col("component").alias("later"))

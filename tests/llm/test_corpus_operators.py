@@ -58,11 +58,20 @@ def test_near_copies_match_all_pairs(spark, docs):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [0, 3, 4, 5, 6, 8, 9, 10, None]))
 
 
-def test_components_of_a_long_chain(spark):
-    chain = spark.range(500).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(7)
-    found = components(chain.union(spark.createDataFrame([(900, 901)], "a long, b long")))
-    assert found.count() == 503
-    assert found.select("component").distinct().count() == 2
+@pytest.mark.parametrize("task_links", [1000, 20])
+def test_components_of_chains_and_stars(spark, task_links):
+    chain = [(i, i + 1) for i in range(300)]
+    star = [(1000, 1000 + i) for i in range(1, 80)] * 2
+    links = spark.createDataFrame(chain + star + [(900, 901), (7, 7)], "a long, b long").repartition(6)
+    found = {r.node: r.component for r in components(links, task_links).collect()}
+    groups = [range(301), range(1000, 1080), range(900, 902)]
+    assert sorted(found) == sorted(n for g in groups for n in g)
+    assert [len({found[n] for n in g}) for g in groups] == [1, 1, 1] and len(set(found.values())) == 3
+    assert all(found[c] == c for c in found.values())
+
+
+def test_components_without_links(spark):
+    assert components(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
 
 
 def test_repeated_passages_are_cut(spark):

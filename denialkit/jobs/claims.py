@@ -27,6 +27,12 @@ def claim_denial_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.flag_denied_claims(read_table(spark, data_dir, "claim_headers"))
 
 
+def denial_code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim headers per service year and payment denial code as stored, null included."""
+    return Q.frequency_table(read_table(spark, data_dir, "claim_headers"),
+                             ["year", "carr_clm_pmt_dnl_cd"], "headers")
+
+
 def valid_provider_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service lines whose performing provider identifier is usable."""
     return C.filter_valid_providers(read_table(spark, data_dir, "claim_lines"))

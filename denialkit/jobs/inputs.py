@@ -50,6 +50,23 @@ def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.enriched_panel(den, prov, crosswalk(spark, data_dir, materialize=True))
 
 
+# Columns that the event-study jobs use.
+STUDY_COLUMNS = ["npi", "year", "den_rate_clm", "tot_claims", "cohort", "ssastate", "moved",
+                 "hosp_based", "log_volume", "log_tin", "specialty"]
+
+
+def study_panel(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
+    """The analysis panel stored at ``panel_path``; without a path, one built and stored
+    from the tables in ``data_dir``."""
+    if panel_path is None:
+        return analysis_panel(spark, data_dir, materialize=True)
+    panel = spark.read.parquet(panel_path)
+    missing = [c for c in STUDY_COLUMNS if c not in panel.columns]
+    if missing:
+        raise ValueError(f"{panel_path}: missing columns {missing}")
+    return panel
+
+
 def analysis_panel(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
     """The analysis panel (placed providers only)."""
     den, prov = checked_inputs(spark, data_dir)

@@ -102,7 +102,7 @@ def mover_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denial_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, quartiles, mean, max and missing count of the claim denial rate."""
-    return Q.summarize_column(inputs.analysis_panel(spark, data_dir), "den_rate_clm")
+    return Q.summarize_column(inputs.analysis_panel(spark, data_dir, materialize=True), "den_rate_clm")
 
 
 def run_panel_build(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
@@ -207,7 +207,7 @@ def _cutpoint_frame(spark: SparkSession, cuts: dict) -> DataFrame:
 
 def subgroup_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact cut points (linear interpolation between order statistics)."""
-    return _cutpoint_frame(spark, cutpoints(inputs.analysis_panel(spark, data_dir), exact=True))
+    return _cutpoint_frame(spark, cutpoints(inputs.analysis_panel(spark, data_dir, materialize=True), exact=True))
 
 
 def approx_subgroup_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def arrived_from(df: DataFrame, cutoff: str) -> DataFrame:
 def rebuild_year(spark: SparkSession, headers: DataFrame, lines: DataFrame,
                  panel_path: str, year: int) -> None:
     """Recompute one service year from the given claims and replace only its partition."""
-    S.replace_years(P.build_denial_panel(headers, lines, year, year), panel_path)
+    S.replace_years(P.build_denial_panel(headers, lines, year, year), panel_path, [year])
 
 
 def replace_denial_panel_year(spark: SparkSession, data_dir: str, year: int = 2015,

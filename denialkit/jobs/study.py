@@ -1,5 +1,8 @@
 """Event-study jobs: the main fit, the no-mover refit, subgroup fits and their
-exports.  Fits requested together share every pass over the panel."""
+exports.  Fits requested together share every pass over the panel.
+
+With ``panel_path`` a job reads the analysis panel stored there (Parquet) and no claims;
+without it the panel is built from the tables in ``data_dir``."""
 
 from __future__ import annotations
 
@@ -34,88 +37,88 @@ def fit_samples(panel: DataFrame, fits: dict[str, Column | None]) -> E.EventStud
     return E.fit_event_studies(E.label_fits(panel, fits))
 
 
-def _main(spark: SparkSession, data_dir: str) -> E.FitResult:
-    panel = inputs.analysis_panel(spark, data_dir, materialize=True)
+def _main(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> E.FitResult:
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     return fit_samples(panel, {MAIN: None}).fits.get(MAIN, E.empty_fit(MAIN))
 
 
-def event_study_design(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_study_design(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Estimation sample of the main fit with cohort, relative year and cell flag."""
-    panel = inputs.analysis_panel(spark, data_dir)
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     design = E.event_design(E.label_fits(panel, {MAIN: None})).df
     return design.select("npi", "year", "cohort", "rel_year", "in_cell", "y", "w",
                          F.col("cluster").cast("int").alias("cluster"))
 
 
-def absorbed_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def absorbed_outcome(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Denial rate net of claim-weighted provider and year effects (main sample)."""
-    panel = inputs.analysis_panel(spark, data_dir, materialize=True)
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     study = fit_samples(panel, {MAIN: None})
     return study.residuals.select("npi", "year", "y_within")
 
 
-def cohort_relative_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_relative_year_effects(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Effect, clustered SE, claim weight and rows of each (cohort, relative year) cell."""
-    return E.cells_frame(spark, _main(spark, data_dir))
+    return E.cells_frame(spark, _main(spark, data_dir, panel_path))
 
 
-def dynamic_event_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def dynamic_event_effects(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Claim-weighted effect per relative year with clustered SE, t and p."""
-    return E.dynamic_frame(spark, _main(spark, data_dir))
+    return E.dynamic_frame(spark, _main(spark, data_dir, panel_path))
 
 
-def overall_att(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_att(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Overall effect on the treated (relative years >= 0) of the main fit."""
-    return E.att_frame(spark, _main(spark, data_dir))
+    return E.att_frame(spark, _main(spark, data_dir, panel_path))
 
 
-def clustered_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustered_covariance(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """State-clustered covariance of the identified cell effects."""
-    return E.covariance_frame(spark, _main(spark, data_dir))
+    return E.covariance_frame(spark, _main(spark, data_dir, panel_path))
 
 
-def event_study_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_study_curve(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Estimates with 95% bounds per relative year, the reference year at zero."""
-    return E.curve_frame(spark, _main(spark, data_dir))
+    return E.curve_frame(spark, _main(spark, data_dir, panel_path))
 
 
-def pretrend_joint_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def pretrend_joint_test(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Joint test that all pre-change cell effects of the main fit are zero.
 
     A clustered Wald F test with G-1 denominator degrees of freedom; a small
     p-value flags diverging trends before the contractor change.
     """
-    return E.pretrend_frame(spark, _main(spark, data_dir))
+    return E.pretrend_frame(spark, _main(spark, data_dir, panel_path))
 
 
-def _main_and_no_movers(spark: SparkSession, data_dir: str) -> tuple[E.FitResult, E.FitResult]:
-    panel = inputs.analysis_panel(spark, data_dir, materialize=True)
+def _main_and_no_movers(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> tuple[E.FitResult, E.FitResult]:
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     study = fit_samples(panel, {MAIN: None, NO_MOVERS: no_mover_condition()})
     return (study.fits.get(MAIN, E.empty_fit(MAIN)),
             study.fits.get(NO_MOVERS, E.empty_fit(NO_MOVERS)))
 
 
-def no_mover_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_mover_event_study(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Relative-year and overall terms of the refit without movers."""
-    panel = inputs.analysis_panel(spark, data_dir, materialize=True)
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     study = fit_samples(panel, {NO_MOVERS: no_mover_condition()})
     return E.terms_frame(spark, study.fits.get(NO_MOVERS, E.empty_fit(NO_MOVERS)))
 
 
-def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_statistics(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Observations, fixed-effect levels, RMSE and R-squared measures of both fits.
 
     rmse is the claim-weighted root mean squared residual; r2 and adj_r2 are
     weighted and count provider and year effects and cells as parameters;
     within_r2 compares with the provider-and-year-effects-only fit.
     """
-    main, nomove = _main_and_no_movers(spark, data_dir)
+    main, nomove = _main_and_no_movers(spark, data_dir, panel_path)
     return E.statistics_frame(spark, [(MAIN, main), (NO_MOVERS, nomove)])
 
 
-def model_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison_table(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Main and no-mover relative-year coefficients side by side."""
-    main, nomove = _main_and_no_movers(spark, data_dir)
+    main, nomove = _main_and_no_movers(spark, data_dir, panel_path)
     return E.comparison_frame(spark, main, nomove)
 
 
@@ -138,43 +141,44 @@ def group_att(spark: SparkSession, panel: DataFrame, labeled: DataFrame,
     return spark.createDataFrame(rows, GROUP_SCHEMA)
 
 
-def subgroup_att(spark: SparkSession, data_dir: str) -> DataFrame:
+def subgroup_att(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """ATT within facility-share halves and outer volume terciles, each fitted alone."""
-    panel = inputs.analysis_panel(spark, data_dir, materialize=True)
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     conds = subgroup_conditions(cutpoints(panel))
     return group_att(spark, panel, E.label_fits(panel, conds), list(conds))
 
 
-def masked_subgroup_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_subgroup_export(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Subgroup effects with groups of fewer than 11 providers masked."""
-    res = subgroup_att(spark, data_dir)
+    res = subgroup_att(spark, data_dir, panel_path)
     return mask_small_cells(res, "n_npi", ["att", "se", "n_npi"]).select(
         "group", "masked", "att", "se", "n_npi")
 
 
-def specialty_subgroup_att(spark: SparkSession, data_dir: str) -> DataFrame:
+def specialty_subgroup_att(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """ATT per provider specialty (trimmed, upper-cased), each fitted alone."""
-    panel = inputs.analysis_panel(spark, data_dir, materialize=True)
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     labeled = (panel.withColumn("fit", normalized_label("specialty"))
                .where(F.col("fit").isNotNull()))
     return group_att(spark, panel, labeled)
 
 
-def practice_size_subgroup_att(spark: SparkSession, data_dir: str) -> DataFrame:
+def practice_size_subgroup_att(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """ATT within the lowest and highest practice-size (log_tin) terciles."""
-    panel = inputs.analysis_panel(spark, data_dir, materialize=True)
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     t1, t2 = quantile_cutpoints(panel, "log_tin", [1 / 3, 2 / 3])
     conds = split_by_quantile("log_tin", t1, t2, SIZE_LOW, SIZE_HIGH)
     return group_att(spark, panel, E.label_fits(panel, conds), list(conds))
 
 
-def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_study(spark: SparkSession, data_dir: str | None, out_dir: str,
+              panel_path: str | None = None) -> DataFrame:
     """All six fits in one set of passes: main, no movers and four subgroups.
 
     Writes dynamic effects, ATTs (with subgroup provider counts) and the model
     table as CSV under ``out_dir``; returns every term of every fit.
     """
-    panel = inputs.analysis_panel(spark, data_dir, materialize=True)
+    panel = inputs.study_panel(spark, data_dir, panel_path)
     conds = {MAIN: None, NO_MOVERS: no_mover_condition(), **subgroup_conditions(cutpoints(panel))}
     labeled = E.label_fits(panel, conds)
     study = E.fit_event_studies(labeled)
@@ -198,6 +202,42 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return result
 
 
-def run_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_event_study(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
     """Fit and export the main, no-mover and subgroup event studies."""
-    return run_study(spark, data_dir, new_work_dir(spark, "event_study"))
+    return run_study(spark, data_dir, new_work_dir(spark, "event_study"), panel_path)
+
+
+def event_study_from_stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the analysis panel once and fit every model from that store alone.
+
+    Relative-year terms of the main and no-mover fits, and the overall term of all."""
+    path = new_work_dir(spark, "stored_panel")
+    inputs.analysis_panel(spark, data_dir).write.parquet(path)
+    terms = run_study(spark, None, new_work_dir(spark, "event_study"), path)
+    return (terms.where((F.col("term") == "ATT") | F.col("model").isin(MAIN, NO_MOVERS))
+            .select("model", "term", "estimate", "se", "n_npi"))
+
+
+def cohort_weight_shares(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
+    """Share of each cohort in the claim weight of each relative year of the main fit."""
+    fit = _main(spark, data_dir, panel_path)
+    cells = [fit.cells[i] for i in fit.identified]
+    total: dict[int, int] = {}
+    for c in cells:
+        total[c.rel_year] = total.get(c.rel_year, 0) + c.weight
+    return spark.createDataFrame([(c.cohort, c.rel_year, c.weight, c.weight / total[c.rel_year]) for c in cells],
+                                 "cohort int, rel_year int, weight bigint, share double")
+
+
+def leave_one_state_out_att(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
+    """Overall effect refitted without each state in turn; all refits share their passes."""
+    panel = inputs.study_panel(spark, data_dir, panel_path)
+    sample = E.event_design(E.label_fits(panel, {MAIN: None})).df
+    states = sorted(r["cluster"] for r in sample.select("cluster").distinct().collect())
+    study = fit_samples(panel, {str(s): F.col("ssastate") != s for s in states}) if states else None
+    rows = []
+    for s in states:
+        fit = study.fits.get(str(s), E.empty_fit(str(s)))
+        est, se, _, _ = fit.att()
+        rows.append((int(s), est, se, fit.n_obs, fit.n_units))
+    return spark.createDataFrame(rows, "left_out_state int, att double, se double, n_obs bigint, n_npi bigint")

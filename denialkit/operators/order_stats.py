@@ -88,7 +88,7 @@ def _needs(n: Column, p: float, rule: str) -> tuple[Column, Column, Column, Colu
         return (lo, hi, F.when(same, F.lit(1.0)).otherwise(hi - pos),
                 F.when(same, F.lit(0.0)).otherwise(pos - lo))
     if rule == "type2":
-        frac = Fraction(p).limit_denominator(10_000)
+        frac = Fraction(p).limit_denominator(1_000_000)
         scaled = n * F.lit(frac.numerator)
         whole = (scaled % F.lit(frac.denominator)) == 0
         m = F.floor(scaled / F.lit(frac.denominator))

@@ -73,8 +73,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def record_own_dir(spark: SparkSession, path: str) -> None:
+    """Record a folder that this application made outside the checkpoint folder."""
+    with _OWN_LOCK:
+        _OWN_DIRS.setdefault(spark.sparkContext.applicationId, []).append(path)
+
+
 def delete_own_dir(spark: SparkSession, path: str) -> bool:
-    """Delete one folder handed out by ``new_work_dir`` in this application.
+    """Delete one folder that ``new_work_dir`` or ``record_own_dir`` recorded.
 
     Refuses any other path, so a path from an argument, a setting or the data
     is never removed.  Returns whether something was deleted.

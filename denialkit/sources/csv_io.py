@@ -35,11 +35,12 @@ def write_csv(df: DataFrame, path: str, null_value: str = "NA", single_file: boo
     """
     text = df.select(*[_as_text(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
     if single_file:
-        text = text.coalesce(1)
+        text = text.repartition(1)
     (text.write.mode("overwrite")
      .option("header", True)
      .option("nullValue", null_value)
      .option("emptyValue", '""')
+     .option("escape", '"')
      .option("quoteAll", quote_all)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
@@ -47,9 +48,10 @@ def write_csv(df: DataFrame, path: str, null_value: str = "NA", single_file: boo
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, exactly as written (no null conversion)."""
+    """Every field as text, exactly as written (no null conversion).  Quotes inside text
+    are doubled, and text may hold line breaks."""
     return (spark.read.option("header", True).option("inferSchema", False)
-            .csv(path))
+            .option("escape", '"').option("multiLine", True).csv(path))
 
 
 _BOOL_TEXT = {"TRUE": True, "FALSE": False, "true": True, "false": False,
@@ -75,8 +77,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
     ``validate`` the read fails on a missing column or on a value that does not
     parse as its declared type (one aggregate pass over the file).
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .csv(path))
+    raw = read_text_csv(spark, path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise CsvSchemaError(f"{path}: missing columns {missing}")

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from denialkit.jobs import claims
 from denialkit.operators import claims as C
 from denialkit.operators import intake as I
 from denialkit.plans import denial_panel as P
@@ -91,3 +92,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     h, ln = headers_df(spark, HEADERS), lines_df(spark, LINES)
     base = rows_of(P.build_denial_panel(h, ln))
     assert rows_of(P.build_denial_panel(h.repartition(5), ln.repartition(7, "prf_physn_npi"))) == base
+
+
+def test_denial_codes_are_counted_as_stored(spark, scratch):
+    rows = [(2010, 1, "b1", "c1", "0"), (2010, 2, "b1", "c2", "0 "), (2010, 2, "b1", "c2", "0 "),
+            (2010, 3, "b2", "c3", None), (2011, 1, "b2", "c4", "")]
+    headers_df(spark, rows).write.parquet(scratch + "/claim_headers.parquet")
+    assert rows_of(claims.denial_code_frequencies(spark, scratch)) == sorted(
+        [(2010, "0", 1), (2010, "0 ", 2), (2010, None, 1), (2011, "", 1)], key=repr)

@@ -45,8 +45,9 @@ def test_hand_panel(spark):
     assert fit.correction == pytest.approx(1.92)
 
 
-def dense_fit(rows, never=10000):
-    """Dummy-variable WLS with a cluster sandwich, as a brute-force reference."""
+def dense_model(rows, never=10000):
+    """Dummy-variable WLS with a cluster sandwich, as a brute-force reference: cells,
+    their effects and covariance, residuals and the number of coefficients."""
     units = sorted({r[0] for r in rows})
     years = sorted({r[1] for r in rows})
     cells = sorted({(r[4], r[1] - r[4]) for r in rows if r[4] != never and r[1] - r[4] != -1})
@@ -75,7 +76,12 @@ def dense_fit(rows, never=10000):
     n, G, K = len(rows), len(clusters), len(cells) + len(years)
     V = (G / (G - 1)) * ((n - 1) / (n - K)) * inv @ meat @ inv
     off = len(units) + len(years) - 1
-    return {c: (beta[off + j], math.sqrt(V[off + j, off + j])) for j, c in enumerate(cells)}
+    return cells, beta[off:], V[off:, off:], u, cols
+
+
+def dense_fit(rows):
+    cells, effects, cov, _, _ = dense_model(rows)
+    return {c: (effects[j], math.sqrt(cov[j, j])) for j, c in enumerate(cells)}
 
 
 def random_panel(seed, n_units=40):

@@ -1,5 +1,6 @@
 """Quantile rules, t distribution and CSV exchange."""
 
+import glob
 import math
 import random
 
@@ -129,3 +130,11 @@ def test_claim_join_can_spill(spark, capsys):
     attach_claim_flag(lines, spark.createDataFrame([(1, 1, "b", "c", 1, 0)], f"{key}, paid int, denied int")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_csv_keeps_quotes_and_line_breaks(spark, scratch):
+    rows = [('say "no"', 1), ("two\nlines", 2), ("a, b", 3), ("back\\slash", 4)]
+    write_csv(spark.createDataFrame(rows, "t string, n int"), scratch + "/q")
+    assert sorted(tuple(r) for r in read_text_csv(spark, scratch + "/q").selectExpr("t", "int(n)").collect()) == sorted(rows)
+    written = "".join(open(f).read() for f in glob.glob(scratch + "/q/*.csv"))
+    assert '"say ""no"""' in written

@@ -1,9 +1,11 @@
 """Stored-panel jobs: year replacement, resumable build and late-claim merge."""
 
-import datetime as dt
+import pathlib
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from denialkit.jobs import claims, stores
 from denialkit.plans import denial_panel as P
@@ -53,3 +55,52 @@ def test_replace_one_year_leaves_others(spark, sf0001, scratch):
     full = claims.denial_panel(spark, sf0001)
     assert rows_of(got.where("year = 2015")) == rows_of(full.where("year = 2015"))
     assert rows_of(got.where("year <> 2015")) == rows_of(early.where("year <> 2015"))
+
+
+SMALL = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.LongType()),
+                      T.StructField("year", T.IntegerType())])
+
+
+def small(spark, *rows):
+    return spark.createDataFrame(rows, SMALL)
+
+
+def merge(spark, path, rows):
+    S.replace_keys(spark, path, SMALL, rows, rows, ["key", "year"], ["year"])
+
+
+def test_merge_stopped_between_delete_and_move_loses_nothing(spark, scratch, monkeypatch):
+    path = scratch + "/table"
+    merge(spark, path, small(spark, ("a", 1, 2010), ("b", 2, 2010), ("c", 3, 2011)))
+
+    def stop(rows, path, partition_cols):
+        shutil.rmtree(path + "/year=2010")
+        raise Stop()
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "replace_partitions", stop)
+        with pytest.raises(Stop):
+            merge(spark, path, small(spark, ("b", 5, 2010)))
+    merge(spark, path, small(spark, ("b", 5, 2010)))
+    assert rows_of(S.read_panel(spark, path, SMALL)) == [("a", 1, 2010), ("b", 5, 2010), ("c", 3, 2011)]
+
+
+def test_partitions_without_rows_become_empty(spark, scratch):
+    path = scratch + "/table"
+    merge(spark, path, small(spark, ("a", 1, 2010), ("c", 3, 2011)))
+    S.replace_keys(spark, path, SMALL, small(spark, ("c", 0, 2011)), small(spark), ["key", "year"], ["year"])
+    assert rows_of(S.read_panel(spark, path, SMALL)) == [("a", 1, 2010)]
+    S.replace_years(small(spark), path, [2010])
+    assert S.read_panel(spark, path, SMALL).count() == 0
+
+
+def test_large_year_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("npi"), F.lit(2010).alias("year"))
+        S.write_panel(rows, scratch + "/panel")
+    finally:
+        spark.conf.set(size, before)
+    assert len(list(pathlib.Path(scratch, "panel", "year=2010").glob("*.parquet"))) > 1

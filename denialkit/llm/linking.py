@@ -25,6 +25,8 @@ TASK_LINKS = 2_000_000
 TASK_SETS = 2000
 TASK_SHINGLES = 8_000_000
 SHARED_SETS = 32
+# Smaller blocks are handed to the comparison together, this many sets at a time on average.
+BUNDLE_SETS = 256
 
 
 def fold_keys(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +163,8 @@ def _compare(num: int, den: int):
         flat = table["shingles"].combine_chunks()
         values, offsets = flat.flatten().to_numpy(), flat.offsets.to_numpy() - flat.offsets[0].as_py()
         sets = [values[offsets[i]:offsets[i + 1]].view(np.uint64) for i in at]
-        found = signature_tree.link_sets(sets, num, den, table["label"].to_numpy()[at])
+        label, block = table["label"].to_numpy()[at], table["block"].to_numpy()[at]
+        found = signature_tree.link_sets(sets, num, den, label, block)
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": node[at][pairs[:, 0]], "b": node[at][pairs[:, 1]]})
     return links
@@ -183,14 +186,19 @@ def link_similar(sets: DataFrame, num: int, den: int) -> DataFrame:
         .select("block", "n", F.ceil(F.greatest(F.col("n") / TASK_SETS, F.col("total") / TASK_SHINGLES))
                 .cast("int").alias("parts")), "blocks")
     compare = _compare(num, den)
+    bundles = sets.count() // BUNDLE_SETS + 1
     # Rows are dealt anew by part: after a join by block, a whole block would share a task.
     spot = F.xxhash64("node")
     shared = F.pmod(F.xxhash64(spot), F.ceil(F.col("n") / SHARED_SETS)) == 0
     dealt = (sets.join(blocks, "block").withColumn("part", F.explode(
         F.when((F.col("parts") > 1) & shared, F.sequence(F.lit(0), F.col("parts") - 1))
         .otherwise(F.array(F.pmod(spot, F.col("parts")).cast("int"))))))
-    links = cut_lineage(dealt.withColumn("label", F.col("node")).select("block", "part", "node", "label", "shingles")
-                        .repartition("block", "part").groupBy("block", "part").applyInArrow(compare, "a long, b long"), "similar")
+    alone = F.col("parts") > 1
+    dealt = dealt.select(F.when(alone, F.col("block")).otherwise(F.pmod(F.xxhash64("block"), F.lit(bundles))).alias("bundle"),
+                         F.when(alone, F.col("part")).otherwise(-1).alias("part"),
+                         "block", "node", F.col("node").alias("label"), "shingles")
+    links = cut_lineage(dealt.repartition("bundle", "part").groupBy("bundle", "part")
+                        .applyInArrow(compare, "a long, b long"), "similar")
     large = blocks.where("parts > 1")
     if large.isEmpty():
         return links

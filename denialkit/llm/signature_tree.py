@@ -15,19 +15,21 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def link_sets(sets: list[np.ndarray], num: int, den: int, labels: np.ndarray) -> list[tuple[int, int]]:
+def link_sets(sets: list[np.ndarray], num: int, den: int, labels: np.ndarray,
+              blocks: np.ndarray) -> list[tuple[int, int]]:
     """Pairs of positions that connect all sets with ``den * common >= num * union``.
 
-    Sets are sorted arrays of distinct values; equal ``labels`` mark sets known to be
-    connected.  A tree node holds the OR of its members' bitmaps, their smallest and
-    largest size, and the most values that any member hides behind shared bits.  Two
-    members have at most as many values in common as the nodes have common bits, plus
-    the hidden ones; a pair of nodes below the needed overlap is dropped, and so is one
-    whose members are all connected already.
+    Sets are sorted arrays of distinct values.  Only sets of equal ``blocks`` are
+    compared; equal ``labels`` mark sets known to be connected.  A tree node holds the
+    OR of its members' bitmaps, their smallest and largest size, and the most values that
+    any member hides behind shared bits.  Two members have at most as many values in
+    common as the nodes have common bits, plus the hidden ones; a pair of nodes below the
+    needed overlap is dropped, and so is one whose members are all connected already.
     """
     n = len(sets)
     size = np.array([len(s) for s in sets], dtype=np.int64)
-    order = np.lexsort(([s[0] if len(s) else 0 for s in sets], size))
+    order = np.lexsort(([s[0] if len(s) else 0 for s in sets], size, blocks))
+    block = blocks[order]
     bits = _bitmaps([sets[i] for i in order])
     size = size[order]
     hidden = size - np.bitwise_count(bits).sum(1)
@@ -78,7 +80,7 @@ def link_sets(sets: list[np.ndarray], num: int, den: int, labels: np.ndarray) ->
         i, j = np.meshgrid(np.arange(a * FAN, min((a + 1) * FAN, below)),
                            np.arange(b * FAN, min((b + 1) * FAN, below)), indexing="ij")
         i, j = i.ravel(), j.ravel()
-        use = i <= j if level > 1 else i < j
+        use = i <= j if level > 1 else (i < j) & (block[i] == block[j])
         i, j = i[use], j[use]
         use = possible(level - 1, i, j)
         todo += [(level - 1, int(x), int(y)) for x, y in zip(i[use][::-1], j[use][::-1])]

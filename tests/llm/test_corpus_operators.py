@@ -85,6 +85,32 @@ def test_repeated_passages_are_cut(spark):
     assert len(texts[1].split()) - len(cut[1].split()) >= 60
 
 
+def test_passages_are_measured_word_by_word(spark):
+    ways = {}
+    texts = []
+    for i in range(40):
+        exact, short, edited = prose(51, 1000 + i), prose(45, 2000 + i), prose(60, 3000 + i).split()
+        first = [exact, short, " ".join(edited)]
+        edited[7 + i] = "changed"
+        for passage, again, whole in zip(first, [exact, short, " ".join(edited)], [True, False, True]):
+            texts.append(f"{prose(40, len(texts) + 5000)} {passage} {prose(40, len(texts) + 6000)}")
+            before, after = prose(40, len(texts) + 7000), prose(40, len(texts) + 8000)
+            ways[len(texts)] = f"{before}  {after}" if whole else f"{before} {again} {after}"
+            texts.append(f"{before} {again} {after}")
+    rows = frame(spark, texts)
+    cut = {r.doc_id: r.text for r in drop_repeated_passages(rows, repeated_passages(rows)).collect()}
+    assert all(cut[i] == text for i, text in enumerate(texts) if i not in ways)
+    assert {i for i, want in ways.items() if cut[i] != want} == set()
+
+
+def test_passage_of_older_phrases_and_text_that_repeats_itself(spark):
+    one, two = prose(30, 1), prose(30, 2)
+    rows = frame(spark, [prose(40, 3) + " " + one, prose(40, 4) + " " + two, f"{prose(40, 5)} {one} {two}",
+                         f"{one} {two} {prose(40, 6)}", "word " * 3000])
+    got = {(r.id, r.n_words, r.kept_id) for r in repeated_passages(rows).collect()}
+    assert got == {(3, 60, 2), (4, 2950, 4)}
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     item = "Tom has 3 apples and gives 2 apples to his sister Anna before lunch. How many apples does he have left today?"
     other = item.replace("Anna", "Mary").replace("3", "12").replace("2 ", "7 ")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -19,15 +18,17 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strike strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas audio video button select "
                    "textarea form nav footer aside menu dialog".split())
-# Elements that hold an article's own text: it stays, even where pages repeat it.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th br hr".split())
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                      "header hr main menu nav ol p pre section table ul".split())
 SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-ROLES = re.compile(r"\b(ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|menu|nav\w*|breadcrumbs?|cookies?|"
-                   r"consent|notice|popup|modal|newsletter|subscri\w*|share|sharing|social|related|recommended|comments?|"
-                   r"disqus|footer|site-header|masthead|contentinfo|complementary|search)\b")
+# Whole classes, ids and roles of parts that need not recur.
+ROLES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored sponsors promo promos "
+                  "promotion banner sidebar side-bar menu nav navbar navigation breadcrumb breadcrumbs cookie cookies "
+                  "cookie-banner cookie-notice cookie-consent consent notice popup modal newsletter subscribe "
+                  "subscription share sharing share-buttons social social-links related related-posts related-articles "
+                  "recommended comment comments comment-list disqus disqus-thread footer site-footer site-header "
+                  "masthead contentinfo complementary search search-form".split())
 
 
 class _Page(HTMLParser):
@@ -38,7 +39,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         # Open elements: tag, hidden, in an article, hash of the content, number.
         self.open = [("", False, False, blake2b(digest_size=8), 0)]
-        self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.blocks: list[tuple[str, list[int]]] = []
         self.text: list[str] = []
         self.nodes: dict[int, int] = {}
         self.made = 0
@@ -47,8 +48,7 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            around = [x[4] for x in self.open[1:] if x[0] not in INLINE and not (x[2] and x[0] in PROSE)]
-            self.blocks.append((text, self.open[-1][2], around))
+            self.blocks.append((text, [x[4] for x in self.open[1:] if x[0] not in INLINE]))
 
     def _close(self) -> None:
         tag, _, _, content, number = self.open.pop()
@@ -72,9 +72,9 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         _, hidden, article, _, _ = self.open[-1]
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().replace("_", "-")
+        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().replace("_", "-").split()
         hidden = (hidden or tag in HIDDEN or tag == "header" and not article
-                  or tag not in ("html", "body", "article", "main") and bool(named and ROLES.search(named)))
+                  or tag not in ("html", "body", "article", "main") and not ROLES.isdisjoint(named))
         self.made += 1
         self.open.append((tag, hidden, article or tag in ("article", "main"), blake2b(digest_size=8), self.made))
 
@@ -93,17 +93,17 @@ class _Page(HTMLParser):
             self.text.append(data)
 
     def result(self) -> tuple[list[tuple[str, list[int]]], int]:
-        """Blocks of the article, or of the whole page if it has none; the page's hash."""
+        """Blocks of text with the hashes of the elements around them; the hash of all text."""
         self.close()
         if not self.open[-1][1]:
             self._end_block()
         while len(self.open) > 1:
             self._close()
-        inside = [b for b in self.blocks if b[1]] or self.blocks
-        whole = set.intersection(*[set(b[2]) for b in inside]) if inside else set()
+        whole = set.intersection(*[set(around) for _, around in self.blocks]) if self.blocks else set()
         # An element around all of the text is the page itself, not a part of it.
-        blocks = [(text, [self.nodes[x] for x in around if x not in whole]) for text, _, around in inside]
-        return blocks, int.from_bytes(self.open[0][3].digest(), "little", signed=True)
+        blocks = [(text, [self.nodes[x] for x in around if x not in whole]) for text, around in self.blocks]
+        text = blake2b("\n".join(t for t, _ in blocks).encode("utf-8", "replace"), digest_size=8)
+        return blocks, int.from_bytes(text.digest(), "little", signed=True)
 
 
 def read_page(html: str | None) -> tuple[list[tuple[str, list[int]]], int]:
@@ -114,12 +114,12 @@ def read_page(html: str | None) -> tuple[list[tuple[str, list[int]]], int]:
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
                min_pages: int = 10) -> DataFrame:
-    """The article text of every page: ``id``, ``url``, ``text`` and ``n_chars``.
+    """The main text of every page: ``id``, ``url``, ``text`` and ``n_chars``.
 
-    Menus, headers, footers, forms, adverts, comments and the like go by their elements
-    and names.  Beyond those, an element whose content is the same on ``min_pages``
-    different pages of a host is part of the site and goes too, except for paragraphs of
-    an article.  Copies of a page count once.
+    An element whose content is the same on ``min_pages`` different pages of a host is
+    part of the site and goes, wherever it stands.  Pages with the same text count once,
+    so an article that many pages copy stays.  Menus, footers, forms, adverts, comments
+    and the like go by their elements and names even where they don't recur.
 
     Blocks are joined by a space, and white space within them is one space.  A null,
     empty or text-free page has the text ``''``.  Repeated rows give repeated results;

@@ -185,6 +185,18 @@ def test_page_text_without_site_parts(spark):
     assert (got[90], got[91], got[92]) == ("", "", "plain <text>")
 
 
+def test_site_parts_go_by_recurrence_and_text_outside_articles_stays(spark):
+    box = "<section><h2>About us</h2><p>We write about gardens.</p></section>"
+    pages = [(i, "http://a.example/", f"<div class='site-content has-sidebar'><p>Own text {i}</p><article><p>Teaser {i}"
+              f"</p>{box}</article></div>") for i in range(10)]
+    # One article on many pages whose menus differ.
+    pages += [(20 + i, "http://a.example/", f"<nav>{i}</nav><article class='entry no-comments'><h1>Copied</h1><p>Text</p>"
+               "</article>") for i in range(12)]
+    got = {r.id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(10)] == [f"Own text {i} Teaser {i}" for i in range(10)]
+    assert {got[20 + i] for i in range(12)} == {"Copied Text"}
+
+
 def test_licences(spark):
     rows = frame(spark, ["Some prose here.\nReleased under the MIT License.", "All rights reserved.", None, "",
                          "She lost her driving license in the park.", prose(300, 4)])

@@ -34,16 +34,57 @@ PHRASES = [
     "Distributed under the terms of {}.", "This program is free software under {}.", "Available under {}.",
     "The source code is published under {}; see the LICENSE file.", "License: {}",
 ]
-# Sentences that licence texts contain or that stand alone.
+# Paragraphs of licence texts and of the notices that licences ask for, and sentences that stand alone.
 SENTENCES = {
-    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction."],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met."],
-    "GPL": ["You can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-            "by the Free Software Foundation."],
-    "Apache": ["You may not use this file except in compliance with the License. You may obtain a copy of the License "
-               "at http://www.apache.org/licenses/LICENSE-2.0"],
+    "MIT": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE."],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+        "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+        "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+        "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+        "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+        "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+        "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."],
+    "GPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version."],
+    "LGPL": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version."],
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version."],
+    "MPL": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+    "Apache": [
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See "
+        "the License for the specific language governing permissions and limitations under the License."],
     "All rights reserved": ["All rights reserved.", "Copyright. All rights reserved.", "Copyright 2020 by the author. "
                             "All rights reserved.", "© 2019 All rights reserved."],
 }
@@ -66,6 +107,8 @@ STEPS = 300
 # Paragraphs of the corpus that serve as further examples of prose.
 PROSE_SAMPLE = 2000
 CONFIRMED = 0.6
+# Sentences longer than this are also judged in overlapping windows of so many words.
+WINDOW = 24
 _PUNCTUATION = r"[!-/:-@\[-`{-~©–—“”„]+"
 
 
@@ -160,13 +203,31 @@ def classify(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.
     return label, chance[np.arange(n), label], match
 
 
+def split_lines(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The sentences of lines that have several, windows of long sentences, and the line of each."""
+    marked = pc.replace_substring_regex(lines, r"([.!?;:][\"'”’»)\]]*)[ \t]+", "\\1\n")
+    parts = pc.split_pattern(marked, "\n")
+    sentences, line = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+    several = pc.list_value_length(parts).to_numpy()[line] > 1
+    long = np.flatnonzero(pc.count_substring_regex(sentences, r"[ \t]+").to_numpy() >= WINDOW)
+    windows, of = [], []
+    for i, sentence in zip(line[long].tolist(), sentences.take(pa.array(long)).to_pylist()):
+        words = sentence.split()
+        for at in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
+            windows.append(" ".join(words[at:at + WINDOW]))
+            of.append(i)
+    return (pa.concat_arrays([sentences.filter(pa.array(several)), pa.array(windows, sentences.type)]),
+            np.concatenate([line[several], np.array(of, dtype=line.dtype)]))
+
+
 def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Paragraphs (lines) that state a licence.
 
     Returns ``id``, ``line`` (from 0), ``start`` and ``stop`` (byte offsets), ``family``,
     ``probability`` and ``template_match``.  A family is reported if the classifier finds
-    it likelier than prose and than other licence talk, and if three fifths of the
-    paragraph's word pairs occur in the family's notices.  Licence talk without a
+    it likelier than prose and than other licence talk, and if three fifths of the word
+    pairs occur in the family's notices.  The paragraph is judged as a whole, by sentence
+    and, where sentences are long, by window; the best match counts.  Licence talk without a
     confirmed family is ``unknown``.
 
     Null, empty and short texts have no notices.  Repeated rows give repeated results.
@@ -186,20 +247,26 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in slices(batches):
             lines = pc.split_pattern(batch.column("text").cast(pa.large_string()).fill_null(""), "\n")
             flat, row = lines.flatten(), pc.list_parent_indices(lines).to_numpy()
-            label, chance, match = classify(flat, model.value)
+            parts, line = split_lines(flat)
+            label, chance, match = (np.concatenate(x) for x in zip(classify(parts, model.value), classify(flat, model.value)))
+            line = np.append(line, np.arange(len(flat)))
             _, offsets = text_buffer(flat)
             start = offsets[:-1] + np.arange(len(flat))
             begin = np.searchsorted(row, np.arange(batch.num_rows))
             size = np.diff(offsets)
             wrong = (label != prose) & (label != unknown) & (match < CONFIRMED)
             # Prose with a stray licence word is no notice: some of it must match.
-            found = np.flatnonzero((label != prose) & (size > 0) & ~(wrong & (match < CONFIRMED / 2)))
+            good = np.flatnonzero((label != prose) & (size[line] > 0) & ~(wrong & (match < CONFIRMED / 2)))
+            named = (label[good] != unknown) & ~wrong[good]
+            good = good[np.lexsort((match[good], named, line[good]))]
+            best = good[np.append(np.diff(line[good]) != 0, True)[:len(good)]]
+            found = line[best]
             of = row[found]
             yield pa.record_batch({
                 "id": batch.column("id").take(pa.array(of)), "line": found - begin[of],
                 "start": start[found] - start[begin[of]], "stop": (start + size)[found] - start[begin[of]],
-                "family": pa.array([names[unknown if w else x] for x, w in zip(label[found], wrong[found])], pa.string()),
-                "probability": chance[found], "template_match": match[found]})
+                "family": pa.array([names[unknown if w else x] for x, w in zip(label[best], wrong[best])], pa.string()),
+                "probability": chance[best], "template_match": match[best]})
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(scan, f"id {kind}, line long, start long, stop long, family string, probability double, "

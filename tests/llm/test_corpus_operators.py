@@ -204,6 +204,18 @@ def test_licences(spark):
         (0, 1, "MIT"), (1, 0, "All rights reserved")}
 
 
+def test_licences_inside_longer_paragraphs(spark):
+    permission = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions:")
+    notice = "Licensed under the Apache License, Version 2.0."
+    rows = frame(spark, [f"{prose(60, 1)}. {notice}", permission, f"{prose(30, 2)}. {notice} {prose(30, 3)}.",
+                         f"{prose(60, 4)}. {prose(70, 5)}."])
+    assert {(r.id, r.family) for r in license_notices(rows).collect()} == {(0, "Apache"), (1, "MIT"), (2, "Apache")}
+
+
 def test_scores_rank_known_text_higher(spark):
     texts = [prose(80, i % 5) for i in range(60)] + ["", None]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

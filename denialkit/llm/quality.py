@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]]*$"""
-# Phrases of site furniture, matched anywhere in a short lower-cased line.
+# Phrases of site furniture, matched as whole words in a short lower-cased line.
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "click here", "read more", "sign up", "log in", "subscribe to our", "share this", "enable javascript", "lorem ipsum",
 )
+FURNITURE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 BOILERPLATE_WORDS = 12
+# The end of a line whose sentence does not go on in lower case on the next one.
+LAST_LINE_END = r"\n(?![ \t]*\p{Ll})"
 # A line with this share of menu separators among its words is navigation.
 SEPARATOR_SHARE = 0.3
 # Lines from this length on are prose even without closing punctuation.
@@ -59,16 +62,26 @@ def repeated_words(words: Column, window: int = 5) -> Column:
     return let(words, count)
 
 
-def line_passes(line: Column) -> Column:
-    """The rules of a single line; a blank line passes."""
+def closed(text: Column) -> Column:
+    return F.rtrim(text).rlike(SENTENCE_END)
+
+
+def line_passes(line: Column, ends_well: Column) -> Column:
+    """The rules of a single line; a blank line passes.  ``ends_well``: whether the lines
+    on which it goes on end with closing punctuation."""
     n_words = F.size(F.split(F.btrim(line, F.lit(SPACES)), r"[\x20\x09-\x0D]+"))
     separators = removed_chars(line, "|»›•·>")
     navigation = separators >= F.greatest(F.lit(2.0), n_words * SEPARATOR_SHARE)
     symbols = removed_chars(line, SYMBOLS) >= F.greatest(F.lit(3.0), n_words * SYMBOL_SHARE)
-    furniture = (n_words <= BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
-    closed = F.rtrim(line).rlike(SENTENCE_END)
+    furniture = (n_words <= BOILERPLATE_WORDS) & F.lower(line).rlike(FURNITURE)
     return (F.btrim(line, F.lit(SPACES)) == "") | (
-        (closed | (n_words >= LONG_LINE)) & ~navigation & ~symbols & ~furniture)
+        (ends_well | (n_words >= LONG_LINE) | closed(line)) & ~navigation & ~symbols & ~furniture)
+
+
+def passing_lines(text: Column) -> Column:
+    """Lines that pass, each judged with the lines on which its sentence goes on."""
+    return F.flatten(F.transform(F.split(text, LAST_LINE_END), lambda lines: let(closed(lines), lambda ends_well: F.filter(
+        F.split(lines, "\n"), lambda line: line_passes(line, ends_well)))))
 
 
 def check_lines(docs: DataFrame, text_column: str = "text", result: str = "quality") -> DataFrame:
@@ -81,7 +94,7 @@ def check_lines(docs: DataFrame, text_column: str = "text", result: str = "quali
 
     ``base_failed``: fewer than 10 words, or over a fifth of them repeated.  Lines fail
     as navigation, as symbols, as site furniture, or as short lines without closing
-    punctuation.  A document is kept if the base holds and its passing lines have half
+    punctuation, unless the next lines carry them on in lower case to such an end.  A document is kept if the base holds and its passing lines have half
     of its characters or more.  Null, empty and blank texts have no words and go.
     Every row is judged alone, so repeated rows get equal results.
     """
@@ -95,7 +108,7 @@ def check_lines(docs: DataFrame, text_column: str = "text", result: str = "quali
         removed_chars(text, SYMBOLS).cast("long").alias("n_symbols"),
         let(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(w).cast("long").alias("n_repeat_words"),
-        F.array_join(F.filter(lines, line_passes), "\n").alias("cleaned")))).alias(result))
+        F.array_join(passing_lines(text), "\n").alias("cleaned")))).alias(result))
     got = {c: F.col(result)[c] for c in ("n_words", "word_chars", "n_repeat_words", "cleaned")}
     failed = (got["n_words"] < 10) | (100 * got["n_repeat_words"] > 20 * got["n_words"])
     enough = F.length(F.translate(got["cleaned"], SPACES, "")) >= KEPT_SHARE * got["word_chars"]

@@ -162,6 +162,16 @@ def test_line_quality(spark):
     assert (got[3].n_repeat_words, got[3].n_words, got[2].base_failed) == (30, 30, False)
 
 
+def test_wrapped_prose_keeps_its_lines(spark):
+    wrapped = "The gardener had watered\nall the beds before noon\nand went to rest\nunder the old tree."
+    shop = "He kept a catalog in the shed."
+    menu = "home\nnews\nsport"
+    got = {r.doc_id: r.quality for r in check_lines(frame(spark, [f"{wrapped}\n{shop}", f"{wrapped}\n\n{menu}"])
+                                                    .drop("quality")).collect()}
+    assert got[0].cleaned == f"{wrapped}\n{shop}" and got[0].kept
+    assert got[1].cleaned.strip() == wrapped
+
+
 def test_shards_move_only_to_the_new_one(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     got = assign_shards(rows, [1.0, 1.0, 2.0]).toPandas()

@@ -9,14 +9,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from denialkit.llm.alignment import align_tokenizers
 from denialkit.llm.jaccard import ngram_jaccard_join
 from denialkit.llm.leaks import benchmark_leaks
 from denialkit.llm.licenses import license_notices
+from denialkit.llm.mixing import mix_documents, share_out, word_count
 from denialkit.llm.packing import pack_documents
 from denialkit.llm.pages import main_texts
 from denialkit.llm.passages import repeated_passages
 from denialkit.llm.quality import check_lines
 from denialkit.llm.scoring import score_documents
+from denialkit.llm.search import rank_documents
 from denialkit.llm.sharding import assign_shards
 from denialkit.sources.tables import table_path
 
@@ -82,3 +85,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return license_notices(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents mixed to one and a half times the corpus, with more of the preferred sources.
+
+    Sources in order of their names (null last) weigh 5, 2, 1 and so on again; none is
+    taken more than twice."""
+    docs = documents(spark, data_dir)
+    sizes = {r.source: r.size for r in docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("size")).collect()}
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    targets = share_out(sizes, weights, total=1.5 * sum(sizes.values()), most=2)
+    mixed = mix_documents(docs, {"source": targets}, most=2)
+    known = spark.createDataFrame([(s, sizes[s], targets[s]) for s in order],
+                                  "source string, source_size long, target double").withColumnRenamed("source", "name")
+    return (mixed.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name")))
+            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    found = rank_documents(documents(spark, data_dir), items)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def token_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How byte-level BPE tokens and sentencepiece tokens correspond in every document."""
+    found = align_tokenizers(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"),
+                             tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")

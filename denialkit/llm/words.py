@@ -74,11 +74,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Locate and fingerprint every word; ``lower`` folds A-Z to a-z first."""
+def find_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Locate and fingerprint every word; ``lower`` folds A-Z to a-z first.
+
+    ``gaps`` tells for each byte whether it separates words; by default white space does.
+    """
     data, offsets = text_buffer(texts)
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     edge = offsets[(offsets > 0) & (offsets < n)]
     before = np.zeros(n, dtype=bool)
     before[1:] = inside[:-1]

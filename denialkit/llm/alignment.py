@@ -21,6 +21,8 @@ from denialkit.session import cut_lineage
 BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Tokens after which a long text goes on as another stretch, beginning where both tokenizers cut.
 STRETCH = 512
+# Text bytes aligned at once.
+PART_BYTES = 1 << 20
 
 _VOCABULARIES: dict[str, Vocabulary] = {}
 
@@ -171,36 +173,46 @@ BLOCK = ("ids array<{id}>, n_a array<bigint>, n_b array<bigint>, n_groups array<
          "digest array<string>, pair array<bigint>, times array<bigint>, size binary, number binary, repeats binary")
 
 
+def _align_texts(texts: pa.Array, a_vocab: Vocabulary, b_vocab: Vocabulary) -> dict[str, np.ndarray]:
+    """Figures per text, the distinct id pairs, and ``size[i]`` entries of text ``i`` that say
+    which pairs (``number``) it has how often (``repeats``)."""
+    a, b = _encode_both(texts, a_vocab, b_vocab)
+    link_a, link_b, cut = merge_tokens(a, b)
+    cut_a, cut_b = np.zeros(len(a.ids), dtype=bool), np.zeros(len(b.ids), dtype=bool)
+    cut_a[link_a[cut]], cut_b[link_b[cut]] = True, True
+    links = np.searchsorted(link_a, a.first)
+    text = np.repeat(np.arange(len(texts)), np.diff(links))
+    pair, number = np.unique(a.ids[link_a] * len(b_vocab.size) + b.ids[link_b], return_inverse=True)
+    seen, repeats = np.unique(text * max(len(pair), 1) + number, return_counts=True)
+    text, number = np.divmod(seen, max(len(pair), 1))
+    return {"n_a": np.diff(a.first), "n_b": np.diff(b.first), "n_groups": np.diff(np.append(0, np.cumsum(cut_a))[a.first]),
+            "n_links": np.diff(links), "digest": np.array(_group_digests(a, b, cut_a, cut_b), dtype=object), "pair": pair,
+            "size": np.bincount(text, minlength=len(texts)).astype("<u4"), "number": number.astype("<u4"),
+            "repeats": repeats.astype("<u4")}
+
+
 def _align_blocks(docs: DataFrame, first: str, second: str) -> DataFrame:
-    """One row per block of texts: figures per text, the block's distinct id pairs with their
-    links, and which pairs each text has how often."""
+    """One row per block of texts: figures per text, and the block's distinct id pairs with their links."""
     id_type = docs.schema["id"].dataType.simpleString()
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_vocab, b_vocab = vocabulary(first), vocabulary(second)
-        width = len(b_vocab.size)
         for batch in slices(batches):
-            a, b = _encode_both(batch.column("text"), a_vocab, b_vocab)
-            link_a, link_b, cut = merge_tokens(a, b)
-            cut_a, cut_b = np.zeros(len(a.ids), dtype=bool), np.zeros(len(b.ids), dtype=bool)
-            cut_a[link_a[cut]], cut_b[link_b[cut]] = True, True
-            links = np.searchsorted(link_a, a.first)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(links))
-            pair, number = np.unique(a.ids[link_a] * width + b.ids[link_b], return_inverse=True)
-            seen, repeats = np.unique(text * max(len(pair), 1) + number, return_counts=True)
-            pairs_of_text = np.bincount(seen // max(len(pair), 1), minlength=batch.num_rows)
-            longs = pa.list_(pa.int64())
-            yield pa.record_batch({
-                "ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
-                "n_a": pa.array([np.diff(a.first)], longs), "n_b": pa.array([np.diff(b.first)], longs),
-                "n_groups": pa.array([np.diff(np.append(0, np.cumsum(cut_a))[a.first])], longs),
-                "n_links": pa.array([np.diff(links)], longs),
-                "digest": pa.array([_group_digests(a, b, cut_a, cut_b)], pa.list_(pa.string())),
-                "pair": pa.array([pair], longs),
-                "times": pa.array([np.bincount(number, minlength=len(pair))], longs),
-                "size": pa.array([pairs_of_text.astype("<u4").tobytes()], pa.binary()),
-                "number": pa.array([(seen % max(len(pair), 1)).astype("<u4").tobytes()], pa.binary()),
-                "repeats": pa.array([repeats.astype("<u4").tobytes()], pa.binary())})
+            # Tokens need many times their text's memory, so few texts are aligned at once.
+            parts = [_align_texts(part.column("text"), a_vocab, b_vocab) for part in slices([batch], max_bytes=PART_BYTES)]
+            pair, place = np.unique(np.concatenate([p["pair"] for p in parts]), return_inverse=True)
+            at = np.cumsum([0, *(len(p["pair"]) for p in parts)])
+            for part, start in zip(parts, at):
+                part["number"] = place[start + part["number"]].astype("<u4")
+            whole = {c: np.concatenate([p[c] for p in parts]) for c in parts[0] if c != "pair"}
+            times = np.zeros(len(pair), dtype=np.int64)
+            np.add.at(times, whole["number"], whole["repeats"])
+            longs = {c: pa.array([whole[c]], pa.list_(pa.int64())) for c in ("n_a", "n_b", "n_groups", "n_links")}
+            row = {"ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")), **longs,
+                   "digest": pa.array([whole["digest"]], pa.list_(pa.string())),
+                   "pair": pa.array([pair], pa.list_(pa.int64())), "times": pa.array([times], pa.list_(pa.int64())),
+                   **{c: pa.array([whole[c].tobytes()], pa.binary()) for c in ("size", "number", "repeats")}}
+            yield pa.record_batch(row)
 
     return docs.mapInArrow(align, BLOCK.format(id=id_type)).withColumn("block", F.monotonically_increasing_id())
 

@@ -142,17 +142,22 @@ def export_analysis_panel_csv(spark: SparkSession, data_dir: str,
     return read_typed_csv(spark, path, ANALYSIS_PANEL, null_values=("",))
 
 
-def time_varying_treatment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provider-years placed by that year's ZIP instead of the baseline ZIP."""
+def placed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider-years with the contractor area and timing of that year's ZIP."""
     dwa = _with_attributes(spark, data_dir).where(F.col("zip5").isNotNull())
     xw = (inputs.crosswalk(spark, data_dir)
                             .select("zip5", "ssastate", "area", "first_treat_year", "ever_treated"))
-    joined = dwa.select("npi", "year", "zip5").join(xw, "zip5", "inner").where(F.col("area").isNotNull())
+    joined = dwa.select("npi", "year", "zip5", "den_rate_clm", "tot_claims").join(xw, "zip5", "inner")
+    return joined.where(F.col("area").isNotNull())
+
+
+def time_varying_treatment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider-years placed by that year's ZIP instead of the baseline ZIP."""
     ever, first, year = F.col("ever_treated"), F.col("first_treat_year"), F.col("year")
     treated_now = (F.when(ever & (first <= year), F.lit(True))
                    .when(~ever | (year < first), F.lit(False)))
-    return joined.select("npi", "year", "zip5", "ssastate", "area", "first_treat_year",
-                         "ever_treated", treated_now.alias("treated_now"))
+    return placed_by_year(spark, data_dir).select("npi", "year", "zip5", "ssastate", "area", "first_treat_year",
+                                                  "ever_treated", treated_now.alias("treated_now"))
 
 
 def area_year_denial_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from denialkit.functions.codes import normalized_label
 from denialkit.jobs import inputs
-from denialkit.jobs.panel import cutpoints, subgroup_conditions
+from denialkit.jobs.panel import cutpoints, placed_by_year, subgroup_conditions
 from denialkit.operators import estimation as E
+from denialkit.operators.changing_cohorts import fit_changing_cohorts
 from denialkit.operators.disclosure import mask_small_cells
+from denialkit.operators.panel import add_event_timing
 from denialkit.operators.rows import quantile_cutpoints, split_by_quantile
-from denialkit.session import new_work_dir
+from denialkit.session import cut_lineage, new_work_dir
 from denialkit.sources.csv_io import write_csv
 
 log = logging.getLogger("denialkit")
@@ -241,3 +243,12 @@ def leave_one_state_out_att(spark: SparkSession, data_dir: str | None, panel_pat
         est, se, _, _ = fit.att()
         rows.append((int(s), est, se, fit.n_obs, fit.n_units))
     return spark.createDataFrame(rows, "left_out_state int, att double, se double, n_obs bigint, n_npi bigint")
+
+
+def time_varying_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dynamic effects and overall effect when each provider-year counts where it practised that
+    year, so that a provider who moves can change its cohort.  Shows how much the main
+    result owes to fixing providers at their first ZIP."""
+    placed = add_event_timing(placed_by_year(spark, data_dir))
+    panel = cut_lineage(placed.select("npi", "year", "den_rate_clm", "tot_claims", "cohort", "ssastate"), "placed_by_year")
+    return E.terms_frame(spark, fit_changing_cohorts(panel))

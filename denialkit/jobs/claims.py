@@ -15,6 +15,7 @@ from denialkit.plans import denial_panel as P
 from denialkit.schemas import DENIAL_MEASURES
 from denialkit.session import cut_lineage, new_work_dir
 from denialkit.sources import panel_store as S
+from denialkit.sources.monthly import MONTH_TABLE, read_months
 from denialkit.sources.tables import read_claims, read_table, scan_claims
 
 log = logging.getLogger("denialkit")
@@ -96,13 +97,13 @@ def yearly_profile(panel: DataFrame, exact: bool = True) -> DataFrame:
     return Q.profile_by_group(panel, ["year"], PROFILE_VARIABLES, exact=exact)
 
 
-def run_denial_build(spark: SparkSession, data_dir: str, panel_path: str) -> DataFrame:
-    """The batch build: replace the stored panel, log row counts and the yearly profile.
+def store_denial_panel(panel: DataFrame, panel_path: str) -> DataFrame:
+    """Replace the stored panel, log row counts and the yearly profile.
 
     Returns the stored panel read back.
     """
-    S.write_panel(denial_panel(spark, data_dir), panel_path, mode="overwrite")
-    stored = S.read_panel(spark, panel_path)
+    S.write_panel(panel, panel_path, mode="overwrite")
+    stored = S.read_panel(panel.sparkSession, panel_path)
     per_year = stored.groupBy("year").count().orderBy("year").collect()
     for r in per_year:
         log.info("ROWCHECK year %s npi-rows = %s", r["year"], r["count"])
@@ -111,6 +112,20 @@ def run_denial_build(spark: SparkSession, data_dir: str, panel_path: str) -> Dat
     return stored
 
 
+def run_denial_build(spark: SparkSession, data_dir: str, panel_path: str) -> DataFrame:
+    """The batch build from one table of headers and one of lines."""
+    return store_denial_panel(denial_panel(spark, data_dir), panel_path)
+
+
+def run_monthly_build(spark: SparkSession, tables_dir: str, panel_path: str, first_year: int = P.FIRST_YEAR,
+                      last_year: int = P.LAST_YEAR, template: str = MONTH_TABLE) -> DataFrame:
+    """The batch build from one header table and one line table per month, as claims are
+    delivered; see ``sources.monthly`` for their places."""
+    headers, lines = (read_months(spark, tables_dir, table, first_year, last_year, template)
+                      for table in ("claim_headers", "claim_lines"))
+    return store_denial_panel(P.build_denial_panel(headers, lines, first_year, last_year), panel_path)
+
+
 def build_denial_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the provider-year denial panel (2009-2018); return the stored rows."""
     return run_denial_build(spark, data_dir, new_work_dir(spark, "denial_panel"))

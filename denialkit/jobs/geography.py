@@ -45,7 +45,7 @@ def state_transition_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_state_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP's dominant county with its state; unknown counties keep nulls."""
     zc, cs, _ = geography(spark, data_dir)
-    return X.zip_state(zc, cs)
+    return X.zip_state(zc, cs, truncate=True)
 
 
 def virginia_area_overrides(spark: SparkSession, data_dir: str) -> DataFrame:

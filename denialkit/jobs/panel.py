@@ -12,8 +12,9 @@ from denialkit.operators import panel as P
 from denialkit.operators import quality as Q
 from denialkit.operators.disclosure import mask_small_cells
 from denialkit.operators.rows import quantile_cutpoints, split_by_quantile
-from denialkit.schemas import ANALYSIS_PANEL, column_names
-from denialkit.session import new_work_dir
+from denialkit.plans import analysis_panel as A
+from denialkit.schemas import ANALYSIS_PANEL, CROSSWALK, DENIAL_PANEL, PROVIDER_YEARS
+from denialkit.session import cut_lineage, new_work_dir
 from denialkit.sources.csv_io import read_typed_csv, write_csv
 
 log = logging.getLogger("denialkit")
@@ -106,16 +107,28 @@ def denial_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_panel_build(spark: SparkSession, data_dir: str, csv_path: str) -> DataFrame:
+    """Build the analysis panel from claims, attributes and geography; see ``report_panel_build``."""
+    den, prov = inputs.checked_inputs(spark, data_dir)
+    return report_panel_build(den, prov, inputs.crosswalk(spark, data_dir, materialize=True), csv_path)
+
+
+def run_exchanged_build(spark: SparkSession, denials_csv: str, providers_csv: str, crosswalk_csv: str,
+                        csv_path: str) -> DataFrame:
+    """Build the analysis panel where neither claims nor geography are at hand, from three
+    CSV exports: denial panel and attributes with missing values empty, crosswalk with NA."""
+    den = cut_lineage(read_typed_csv(spark, denials_csv, DENIAL_PANEL, null_values=("",)), "denials")
+    prov = cut_lineage(read_typed_csv(spark, providers_csv, PROVIDER_YEARS, null_values=("",)), "providers")
+    xw = cut_lineage(read_typed_csv(spark, crosswalk_csv, CROSSWALK, null_values=("NA", "")), "crosswalk")
+    A.check_unique_provider_years(den, prov)
+    return report_panel_build(den, prov, xw, csv_path)
+
+
+def report_panel_build(den: DataFrame, prov: DataFrame, xw: DataFrame, csv_path: str) -> DataFrame:
     """Build the analysis panel with its reports and write it as CSV (missing empty).
 
-    Stops with ``DataCheckFailed`` when (npi, year) repeats in an input.  The
-    enriched panel is materialized once; the attrition report and the placed
+    The enriched panel is materialized once; the attrition report and the placed
     panel (and its reports) read it.
     """
-    from denialkit.plans import analysis_panel as A
-    from denialkit.session import cut_lineage
-    den, prov = inputs.checked_inputs(spark, data_dir)
-    xw = inputs.crosswalk(spark, data_dir, materialize=True)
     Q.log_rows(Q.match_rate(P.attach_provider_attributes(den, prov), "zip5"), "attribute match rate")
     enriched = cut_lineage(A.enriched_panel(den, prov, xw), "enriched_panel")
     Q.log_rows(Q.attrition(enriched.withColumn("_placed", F.col("area").isNotNull()), "_placed"),

@@ -8,10 +8,12 @@ from denialkit.operators import geography as G
 from denialkit.schemas import CROSSWALK, column_names
 
 
-def zip_state(zip_county: DataFrame, county_state: DataFrame) -> DataFrame:
-    """Each ZIP's dominant county with its state code and abbreviation."""
+def zip_state(zip_county: DataFrame, county_state: DataFrame, truncate: bool = False) -> DataFrame:
+    """Each ZIP's dominant county with its state code and abbreviation.
+
+    A fractional state code is no code, or loses its fraction with ``truncate``."""
     zips = G.dominant_county(G.normalize_zip_county(zip_county))
-    return G.attach_state(zips, G.clean_county_state(county_state, truncate=False))
+    return G.attach_state(zips, G.clean_county_state(county_state, truncate))
 
 
 def crosswalk_before_overrides(zip_county: DataFrame, county_state: DataFrame,

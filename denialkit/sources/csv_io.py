@@ -1,12 +1,18 @@
 """Headed CSV exchange files, read by column name with declared types.
 
-Spark's CSV reader binds a user schema by position and type inference strips
-leading zeros, so files are read as text, columns are picked by header name and
-cast one by one; a value that does not parse fails the read.
+Spark's CSV reader binds a user schema by position, type inference strips leading zeros,
+and neither tells a missing value from the same letters in quotes.  So each file is parsed
+by Arrow inside a task, with every column as text, and the columns are cast one by one; a
+value that does not parse fails the read.  A task holds one whole file, which may have up to
+2 GB; large tables are exchanged as folders of many files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,32 +32,67 @@ def _as_text(c: str, dtype: T.DataType):
 
 
 def write_csv(df: DataFrame, path: str, null_value: str = "NA", single_file: bool = True,
-              quote_all: bool = False) -> None:
+              quote_text: bool = False) -> None:
     """Write ``df`` as headed CSV, replacing earlier output at ``path``.
 
     Booleans are written TRUE/FALSE, numbers in Spark's shortest exact form and
-    missing values as ``null_value``.  ``single_file`` writes one part file, meant
-    for small exchange tables such as the crosswalk.
+    missing values as ``null_value`` without quotes.  With ``quote_text`` all text is in
+    quotes, so text that equals ``null_value`` stays text.  ``single_file`` writes one part
+    file, meant for small exchange tables such as the crosswalk.
     """
     text = df.select(*[_as_text(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
     if single_file:
         text = text.repartition(1)
+    if quote_text:
+        _quoted_lines(text, df.schema, null_value).write.mode("overwrite").text(path)
+        return
     (text.write.mode("overwrite")
      .option("header", True)
      .option("nullValue", null_value)
      .option("emptyValue", '""')
      .option("escape", '"')
-     .option("quoteAll", quote_all)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, exactly as written (no null conversion).  Quotes inside text
-    are doubled, and text may hold line breaks."""
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("escape", '"').option("multiLine", True).csv(path))
+def _quoted_lines(text: DataFrame, schema: T.StructType, null_value: str) -> DataFrame:
+    """One CSV record per row, with the header first in every partition."""
+    def quoted(c: F.Column) -> F.Column:
+        return F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    fields = [F.coalesce(quoted(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name), F.lit(null_value))
+              for f in schema.fields]
+    header = ",".join('"' + f.name.replace('"', '""') + '"' for f in schema.fields)
+
+    def with_header(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"value": [header]})
+        for batch in batches:
+            yield pa.record_batch({"value": batch.column("value")})
+
+    return text.select(F.concat_ws(",", *fields).alias("value")).mapInArrow(with_header, "value string")
+
+
+def read_text_csv(spark: SparkSession, path: str, null_values: Sequence[str] = ()) -> DataFrame:
+    """Every field as text.  Fields without quotes that equal one of ``null_values`` are null;
+    all others stay exactly as written.  Quotes inside text are doubled, and text may hold
+    line breaks.  Files may differ in column order and in columns that the first one lacks."""
+    names = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    options = arrow_csv.ConvertOptions(
+        include_columns=names, column_types={n: pa.string() for n in names}, null_values=list(null_values),
+        strings_can_be_null=True, quoted_strings_can_be_null=False)
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                if len(content.as_buffer()):
+                    packed = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}.get(file.rsplit(".", 1)[-1])
+                    source = pa.input_stream(content.as_buffer(), compression=packed)
+                    yield from arrow_csv.open_csv(source, convert_options=options,
+                                                  parse_options=arrow_csv.ParseOptions(newlines_in_values=True))
+
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, schema)
 
 
 _BOOL_TEXT = {"TRUE": True, "FALSE": False, "true": True, "false": False,
@@ -73,18 +114,19 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
                    null_values: tuple[str, ...] = ("NA", ""), validate: bool = True) -> DataFrame:
     """Read a headed CSV by column name with declared types.
 
-    Fields equal to one of ``null_values`` (after no trimming) become null.  With
-    ``validate`` the read fails on a missing column or on a value that does not
-    parse as its declared type (one aggregate pass over the file).
+    Fields without quotes that equal one of ``null_values`` become null; quoted ones stay
+    text, but for empty text where "" is a null value.  With ``validate`` the read fails on
+    a missing column or on a value that does not parse as its declared type (one more pass
+    over the files).
     """
-    raw = read_text_csv(spark, path)
+    raw = read_text_csv(spark, path, null_values)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise CsvSchemaError(f"{path}: missing columns {missing}")
     cleaned = {}
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
-        cleaned[f.name] = F.when(c.isin(list(null_values)), F.lit(None)).otherwise(c)
+        cleaned[f.name] = F.nullif(c, F.lit("")) if "" in null_values else c
     typed = raw.select(*[_parse(cleaned[f.name], f.dataType).alias(f.name) for f in schema.fields])
     if validate:
         bad = [F.count_if(cleaned[f.name].isNotNull() & _parse(cleaned[f.name], f.dataType).isNull())

@@ -1,7 +1,9 @@
 """Quantile rules, t distribution and CSV exchange."""
 
 import glob
+import gzip
 import math
+import os
 import random
 
 import pytest
@@ -62,7 +64,7 @@ def test_csv_round_trip_keeps_zeros_blanks_and_nulls(spark, scratch):
     rows = [("0000012345", 2010, "00501", "Cardiology ", 0.5, None, 3, None),
             ("0000012346", 2011, "", None, None, 1.25, None, 7)]
     df = spark.createDataFrame(rows, PROVIDER_YEARS)
-    write_csv(df, scratch + "/p", null_value="NA", quote_all=True)
+    write_csv(df, scratch + "/p", null_value="NA", quote_text=True)
     back = read_typed_csv(spark, scratch + "/p", PROVIDER_YEARS)
     assert sorted(tuple(r) for r in back.collect()) == [
         ("0000012345", 2010, "00501", "Cardiology ", 0.5, None, 3, None),
@@ -138,3 +140,24 @@ def test_csv_keeps_quotes_and_line_breaks(spark, scratch):
     assert sorted(tuple(r) for r in read_text_csv(spark, scratch + "/q").selectExpr("t", "int(n)").collect()) == sorted(rows)
     written = "".join(open(f).read() for f in glob.glob(scratch + "/q/*.csv"))
     assert '"say ""no"""' in written
+
+
+def test_csv_tells_missing_values_from_quoted_text(spark, scratch):
+    rows = [("NA", 1, "x"), (None, None, "a,b"), ("", 3, 'say "NA",\r\nthen "NA"'), (" 007 ", 4, "\n")]
+    write_csv(spark.createDataFrame(rows, "t string, n int, u string"), scratch + "/q", quote_text=True, single_file=False)
+    schema = spark.createDataFrame([], "n int, t string, u string").schema
+    back = read_typed_csv(spark, scratch + "/q", schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted([(n, t or None, u) for t, n, u in rows], key=str)
+    written = "".join(open(f, newline="").read() for f in glob.glob(scratch + "/q/*.txt"))
+    assert 'NA,NA,"a,b"' in written and '"NA",1,"x"' in written
+
+
+def test_csv_parts_may_order_columns_differently(spark, scratch):
+    os.makedirs(scratch + "/parts")
+    for name, text in {"a.csv": "k,v\n1,NA\n", "b.csv": 'v,extra,k\n"NA",9,2\n', "c.csv": "", "d.csv": "k,v\n"}.items():
+        with open(f"{scratch}/parts/{name}", "w") as f:
+            f.write(text)
+    with gzip.open(f"{scratch}/parts/e.csv.gz", "wt") as f:
+        f.write("v,k\nz,3\n")
+    schema = spark.createDataFrame([], "k int, v string").schema
+    assert sorted(map(tuple, read_typed_csv(spark, scratch + "/parts", schema).collect())) == [(1, None), (2, "NA"), (3, "z")]

@@ -102,7 +102,7 @@ def store_denial_panel(panel: DataFrame, panel_path: str) -> DataFrame:
 
     Returns the stored panel read back.
     """
-    S.write_panel(panel, panel_path, mode="overwrite")
+    S.write_panel(panel, panel_path)
     stored = S.read_panel(panel.sparkSession, panel_path)
     per_year = stored.groupBy("year").count().orderBy("year").collect()
     for r in per_year:

@@ -54,24 +54,22 @@ def build_panel_by_year(spark: SparkSession, data_dir: str, panel_path: str,
                         after_year: Callable[[int], None] | None = None) -> DataFrame:
     """Append one finished year at a time; on restart skip the completed years.
 
-    A year becomes visible to readers only once its partition is committed and
-    recorded in the manifest; rewriting an unrecorded year replaces whatever a
-    stopped run left, so no (npi, year) is stored twice.  ``after_year`` is
-    called after each year is recorded (used to observe or interrupt a run).
+    A year is visible to readers, and counts as complete, once all its rows are stored; what
+    a stopped run left of a year is never read.  ``after_year`` is called after each year is
+    complete (used to observe or interrupt a run).
     """
     headers, lines = read_claims(spark, data_dir)
-    done = S.completed_years(spark, panel_path)
+    done = S.stored_years(spark, panel_path)
     for year in years:
         if year in done:
-            log.info("year %s already complete (%s npi-rows), skipped", year, done[year])
+            log.info("year %s already complete, skipped", year)
             continue
         rebuild_year(spark, headers, lines, panel_path, year)
-        rows = spark.read.schema(DENIAL_PANEL).parquet(panel_path).where(F.col("year") == year).count()
-        S.record_completed_year(spark, panel_path, year, rows)
+        rows = S.read_panel(spark, panel_path, only=[(year,)]).count()
         log.info("ROWCHECK year %s npi-rows = %s (appended)", year, rows)
         if after_year is not None:
             after_year(year)
-    return S.read_panel(spark, panel_path, completed_only=True)
+    return S.read_panel(spark, panel_path)
 
 
 def resume_denial_panel_build(spark: SparkSession, data_dir: str,

@@ -1,7 +1,6 @@
 """Stored-panel jobs: year replacement, resumable build and late-claim merge."""
 
 import pathlib
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,16 +26,24 @@ def test_resume_after_a_stop(spark, sf0001, scratch):
 
     with pytest.raises(Stop):
         stores.build_panel_by_year(spark, sf0001, path, after_year=stop_after_2011)
-    assert sorted(S.completed_years(spark, path)) == [2009, 2010, 2011]
+    assert S.stored_years(spark, path) == [2009, 2010, 2011]
     done = stores.build_panel_by_year(spark, sf0001, path)
     assert rows_of(done) == rows_of(claims.denial_panel(spark, sf0001))
     assert done.groupBy("npi", "year").count().where("count > 1").count() == 0
 
 
-def test_unrecorded_year_is_rewritten_not_duplicated(spark, sf0001, scratch):
+def test_stop_within_a_year_leaves_nothing_to_see(spark, sf0001, scratch, monkeypatch):
     path = scratch + "/panel"
     headers, lines = read_claims(spark, sf0001)
-    stores.rebuild_year(spark, headers, lines, path, 2012)  # written, never recorded
+
+    def stop(*args):
+        raise Stop()
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "_switch", stop)
+        with pytest.raises(Stop):
+            stores.rebuild_year(spark, headers, lines, path, 2012)  # all rows written, not switched
+    assert S.stored_years(spark, path) == [] and S.read_panel(spark, path).count() == 0
     done = stores.build_panel_by_year(spark, sf0001, path, years=range(2012, 2014))
     expected = claims.denial_panel(spark, sf0001).where(F.col("year").between(2012, 2013))
     assert rows_of(done) == rows_of(expected)
@@ -69,22 +76,34 @@ def merge(spark, path, rows):
     S.replace_keys(spark, path, SMALL, rows, rows, ["key", "year"], ["year"])
 
 
-def test_merge_stopped_between_delete_and_move_loses_nothing(spark, scratch, monkeypatch):
+def test_readers_see_the_old_or_the_new_rows(spark, scratch, monkeypatch):
     path = scratch + "/table"
-    merge(spark, path, small(spark, ("a", 1, 2010), ("b", 2, 2010), ("c", 3, 2011)))
+    old = [("a", 1, 2010), ("b", 2, 2010), ("c", 3, 2011)]
+    merge(spark, path, small(spark, *old))
+    reader = S.read_panel(spark, path, SMALL)
+    seen = []
+    switch = S._switch
 
-    def stop(rows, path, partition_cols):
-        shutil.rmtree(path + "/year=2010")
-        raise Stop()
+    def watched(*args):
+        seen.append(rows_of(S.read_panel(spark, path, SMALL)))
+        switch(*args)
 
     with monkeypatch.context() as patched:
-        patched.setattr(S, "replace_partitions", stop)
-        with pytest.raises(Stop):
-            merge(spark, path, small(spark, ("b", 5, 2010)))
-    merge(spark, path, small(spark, ("b", 5, 2010)))
+        patched.setattr(S, "_switch", watched)
+        merge(spark, path, small(spark, ("b", 5, 2010)))
+    assert seen == [old] and rows_of(reader) == old
     assert rows_of(S.read_panel(spark, path, SMALL)) == [("a", 1, 2010), ("b", 5, 2010), ("c", 3, 2011)]
 
 
+def test_only_folders_out_of_use_are_removed(spark, scratch):
+    path = scratch + "/table"
+    for value in range(4):
+        merge(spark, path, small(spark, ("a", value, 2010), *[("c", 3, 2011)] * (value == 0)))
+    folders = sorted(p.name for p in pathlib.Path(path, S.DATA).glob("write=*/year=*"))
+    assert folders == ["year=2010", "year=2010", "year=2011"]
+    assert rows_of(S.read_panel(spark, path, SMALL)) == [("a", 3, 2010), ("c", 3, 2011)]
+
+
 def test_partitions_without_rows_become_empty(spark, scratch):
     path = scratch + "/table"
     merge(spark, path, small(spark, ("a", 1, 2010), ("c", 3, 2011)))
@@ -103,4 +122,4 @@ def test_large_year_is_written_by_several_tasks(spark, scratch):
         S.write_panel(rows, scratch + "/panel")
     finally:
         spark.conf.set(size, before)
-    assert len(list(pathlib.Path(scratch, "panel", "year=2010").glob("*.parquet"))) > 1
+    assert len(list(pathlib.Path(scratch, "panel", S.DATA).glob("write=*/year=2010/*.parquet"))) > 1

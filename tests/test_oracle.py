@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from denialkit.jobs import claims, geography, panel, stores, study, sql_text
+from denialkit.jobs import claims, geography, outcomes, panel, sql_text, stores, study
 from tests.conftest import data_root
 from tests.helpers import norm
 
@@ -66,6 +66,9 @@ CASES = [
     (study.event_study_design, "estimation_sample"),
     (stores.resume_denial_panel_build, "provider_year_denials"),
     (stores.upsert_late_claims, "provider_year_denials"),
+    (outcomes.baseline_balance_table, "baseline_balance"),
+    (outcomes.patient_return_after_denial, "return_rates"),
+    (outcomes.denial_reversals, "decision_reversals"),
 ]
 
 

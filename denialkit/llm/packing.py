@@ -103,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer_path)
         seen = np.zeros(capacity + 1, dtype=np.int64)
-        for batch in slices(batches, max_bytes=2 * SLICE_BYTES):
+        for batch in slices(batches, max_bytes=SLICE_BYTES // 2):
             ids, first = tokens.encode(batch.column("text"))
             size = np.diff(first) + 1
             parts = -(-size // capacity)

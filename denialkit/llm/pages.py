@@ -18,6 +18,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strike strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas audio video button select "
                    "textarea form nav footer aside menu dialog".split())
+# Blocks that hold a piece of text.  Many articles can share one, so it is no part of the site by itself.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption blockquote pre address summary".split())
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                      "header hr main menu nav ol p pre section table ul".split())
 SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -33,10 +35,12 @@ ROLES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising s
 
 class _Page(HTMLParser):
     """Collects the blocks of text outside hidden elements, each with the fingerprints
-    of the elements around it that a site might repeat."""
+    of the elements around it that a site might repeat.  ``by_name``: whether classes, ids
+    and roles can hide an element."""
 
-    def __init__(self):
+    def __init__(self, by_name: bool = True):
         super().__init__(convert_charrefs=True)
+        self.by_name = by_name
         # Open elements: tag, hidden, in an article, hash of the content, number.
         self.open = [("", False, False, blake2b(digest_size=8), 0)]
         self.blocks: list[tuple[str, list[int]]] = []
@@ -48,7 +52,11 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.blocks.append((text, [x[4] for x in self.open[1:] if x[0] not in INLINE]))
+            self.blocks.append((text, [x[4] for x in self.open[1:] if x[0] not in INLINE | TEXT_BLOCKS]))
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>``, which HTML reads as a comment."""
+        return self.parse_bogus_comment(i)
 
     def _close(self) -> None:
         tag, _, _, content, number = self.open.pop()
@@ -74,7 +82,7 @@ class _Page(HTMLParser):
         _, hidden, article, _, _ = self.open[-1]
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().replace("_", "-").split()
         hidden = (hidden or tag in HIDDEN or tag == "header" and not article
-                  or tag not in ("html", "body", "article", "main") and not ROLES.isdisjoint(named))
+                  or self.by_name and tag not in ("html", "body", "article", "main") and not ROLES.isdisjoint(named))
         self.made += 1
         self.open.append((tag, hidden, article or tag in ("article", "main"), blake2b(digest_size=8), self.made))
 
@@ -107,19 +115,26 @@ class _Page(HTMLParser):
 
 
 def read_page(html: str | None) -> tuple[list[tuple[str, list[int]]], int]:
-    page = _Page()
-    page.feed(html or "")
-    return page.result()
+    """Blocks and text hash of a page.  If names hide all of its text, they are ignored."""
+    for by_name in (True, False):
+        page = _Page(by_name)
+        page.feed(html or "")
+        found = page.result()
+        if found[0]:
+            break
+    return found
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
                min_pages: int = 10) -> DataFrame:
     """The main text of every page: ``id``, ``url``, ``text`` and ``n_chars``.
 
-    An element whose content is the same on ``min_pages`` different pages of a host is
-    part of the site and goes, wherever it stands.  Pages with the same text count once,
+    A section, list or box whose content is the same on ``min_pages`` different pages of a
+    host is part of the site and goes, wherever it stands; a heading or paragraph that
+    recurs on its own is text.  Pages with the same text count once,
     so an article that many pages copy stays.  Menus, footers, forms, adverts, comments
-    and the like go by their elements and names even where they don't recur.
+    and the like go by their elements and names even where they don't recur, but names
+    never remove all text of a page.
 
     Blocks are joined by a space, and white space within them is one space.  A null,
     empty or text-free page has the text ``''``.  Repeated rows give repeated results;

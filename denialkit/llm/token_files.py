@@ -47,14 +47,16 @@ def count_file_tokens(spark: SparkSession, folder: str, end_id: int, dtype: str
                                    "block": batch.column("block"), "ends": pa.array(ends, pa.list_(pa.int64()))})
 
     found = cut_lineage(blocks.mapInArrow(search, "path string, length long, block long, ends array<long>"), "ends")
+    # Only two numbers of each block are put in order, not its document ends.
     order = Window.partitionBy("path").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = found.select("path", "block", F.size("ends").alias("n"), F.array_max("ends").alias("final")).select(
+        "path", "block", F.lead("block").over(order).isNull().alias("last"),
+        F.coalesce(F.max("final").over(before), F.lit(-1).cast("long")).alias("previous"),
+        F.coalesce(F.sum("n").over(before), F.lit(0).cast("long")).alias("number"))
     ends = F.concat("ends", F.when(F.col("last") & (F.coalesce(F.array_max("ends"), F.col("previous")) < F.col("total") - 1),
                                    F.array("total")).otherwise(F.array().cast("array<long>")))
-    placed = (found.withColumn("total", F.floor(F.col("length") / width))
-              .withColumn("last", F.lead("block").over(order).isNull())
-              .withColumn("previous", F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1).cast("long")))
-              .withColumn("number", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0).cast("long")))
+    placed = (found.join(scanned, ["path", "block"]).withColumn("total", F.floor(F.col("length") / width))
               .withColumn("ends", ends))
     starts = F.transform(F.concat(F.array("previous"), "ends"), lambda x: x + 1)
     return (placed.withColumn("starts", starts)

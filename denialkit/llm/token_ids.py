@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from denialkit.llm.words import find_words
 
 # Words remembered between batches of a Python worker; beyond it the memory starts anew.
-KNOWN_WORDS = 4_000_000
+KNOWN_WORDS = 2_000_000
 WORDS_A_CALL = 100_000
 _ENCODERS: dict[str, WordEncoder] = {}
 

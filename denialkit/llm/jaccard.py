@@ -13,7 +13,7 @@ from denialkit.llm.columns import spare_name
 from denialkit.llm.linking import KEY_SCHEMA, components, fold_keys, key_links, link_similar
 from denialkit.llm.membership import bitmap_of, holds
 from denialkit.llm.words import combine, find_words, mix, shingle_sets, signed, slices
-from denialkit.session import cut_lineage
+from denialkit.session import cut_lineage, free_shuffle_files
 
 # Up to this many differing shingles, keys are pairs of a set's smallest shingles.
 SMALL_DIFFERENCE = 9
@@ -120,6 +120,8 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
     rows = cut_lineage(texts.withColumn("row_key", F.xxhash64("id", "text"))
                        .mapInArrow(digest, f"id {kind}, row_key long, n_shingles long, node long"), "digests")
     blocks = components(key_links(texts.select("text").mapInArrow(keys, KEY_SCHEMA)))
+    # The keys are by far the largest shuffle, and the sets are about to follow.
+    free_shuffle_files(docs.sparkSession)
     wanted = bitmap_of(blocks, "node")
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

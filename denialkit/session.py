@@ -122,3 +122,12 @@ def cut_lineage(df, label: str = "stage"):
     path = new_work_dir(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that no DataFrame uses any more.
+
+    It only does so once the driver's JVM has collected their handles, which can take until
+    its memory fills; meanwhile the files of finished steps add up on the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()

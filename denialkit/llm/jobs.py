@@ -16,7 +16,7 @@ from denialkit.llm.licenses import license_notices
 from denialkit.llm.mixing import mix_documents, share_out, word_count
 from denialkit.llm.packing import pack_documents
 from denialkit.llm.pages import main_texts
-from denialkit.llm.passages import repeated_passages
+from denialkit.llm.passages import cluster_passages, repeated_passages
 from denialkit.llm.quality import check_lines
 from denialkit.llm.scoring import score_documents
 from denialkit.llm.search import rank_documents
@@ -35,10 +35,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of 50 words or more that an earlier document has already."""
-    found = repeated_passages(documents(spark, data_dir))
+    """Passages of 50 words or more that an earlier document has already, and their clusters."""
+    found = cluster_passages(repeated_passages(documents(spark, data_dir)))
     return found.select(F.col("id").alias("doc_id"), "start", "stop", "n_words",
-                        F.col("kept_id").alias("kept_doc_id"))
+                        F.col("kept_id").alias("kept_doc_id"), "cluster")
 
 
 def tokenizer_file(name: str) -> str:

@@ -19,8 +19,8 @@ from denialkit.session import cut_lineage
 COMMON_SHARE = 1 / (1 << 21)
 FOLD_WORDS = 3_000_000
 SMOOTHING = 0.1
-# Times a task goes over its first words to settle the pieces' scores.
-FIRST_ROUNDS = 3
+# Times the pieces' scores are fitted anew.
+ROUNDS = 2
 
 
 def piece_scores(used: np.ndarray) -> np.ndarray:
@@ -33,37 +33,52 @@ def held_out(id_column: str) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
-def _count(texts: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Rows ``(piece, key, n)``: word counts with a null piece, piece counts with a null key."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """How often each lower-cased word occurs: ``key`` (its fingerprint), ``word``, ``n``."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = vocabulary(vocabulary_path)
-        lattice = Lattice(pieces, rank_scores(len(pieces)))
-        used = np.zeros(len(pieces))
-        keys, times = [], []
+        held: list[pa.Table] = []
 
-        def fold() -> pa.RecordBatch:
-            key, at = np.unique(np.concatenate(keys), return_inverse=True)
-            n = np.bincount(at, np.concatenate(times), len(key))
-            return pa.record_batch({"piece": pa.nulls(len(key), pa.int32()), "key": signed(key), "n": n})
+        def fold() -> pa.Table:
+            return pa.concat_tables(held).group_by(["key", "word"]).aggregate([("n", "sum")]).rename_columns(
+                ["key", "word", "n"])
 
         for batch in slices(batches):
             words = find_words(batch.column("text"), lower=True)
             key, first, n = np.unique(words.key, return_index=True, return_counts=True)
-            once = first[n == 1]
-            for _ in range(1 if used.any() else FIRST_ROUNDS):
-                found = lattice.expected_pieces(words, once, np.ones(len(once)))
-                lattice.scores = piece_scores(used + found)
-            used += found
-            keys.append(key)
-            times.append(n)
-            if sum(map(len, keys)) > FOLD_WORDS:
-                yield fold()
-                keys, times = [], []
-        if keys:
-            yield fold()
-        yield pa.record_batch({"piece": np.arange(len(pieces), dtype=np.int32),
-                               "key": pa.nulls(len(pieces), pa.int64()), "n": used})
-    return texts.select("text").mapInArrow(count, "piece int, key long, n double")
+            raw = words.data.tobytes()
+            word = pa.array([raw[a:b].lower() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())],
+                            pa.binary())
+            held.append(pa.table({"key": signed(key), "word": word, "n": n.astype(np.int64)}))
+            if sum(len(t) for t in held) > FOLD_WORDS:
+                yield from fold().to_batches()
+                held = []
+        if held:
+            yield from fold().to_batches()
+    return (texts.select("text").mapInArrow(count, "key long, word binary, n long")
+            .groupBy("key", "word").agg(F.sum("n").alias("n")))
+
+
+def _fit_pieces(words: DataFrame, vocabulary_path: str) -> np.ndarray:
+    """Log probabilities of the pieces, from how words that occur once in the corpus use them."""
+    once = words.where("n = 1").select(F.col("word").cast("string").alias("text"))
+    size = len(vocabulary(vocabulary_path))
+    scores = rank_scores(size)
+    for _ in range(ROUNDS):
+        given = words.sparkSession.sparkContext.broadcast(scores)
+
+        def use(batches: Iterable[pa.RecordBatch], given=given) -> Iterator[pa.RecordBatch]:
+            lattice = Lattice(vocabulary(vocabulary_path), given.value)
+            used = np.zeros(size)
+            for batch in slices(batches):
+                found = find_words(batch.column("text"))
+                used += lattice.expected_pieces(found, np.arange(len(found.start)), np.ones(len(found.start)))
+            yield pa.record_batch({"piece": np.flatnonzero(used).astype(np.int32), "n": used[used > 0]})
+
+        pieces = once.mapInArrow(use, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
+        used = np.zeros(size)
+        used[pieces["piece"].to_numpy(dtype=np.int64)] = pieces["n"]
+        scores = piece_scores(used)
+    return scores
 
 
 def score_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
@@ -77,8 +92,8 @@ def score_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc
     ``score`` sums, for each word, over all its segmentations into the vocabulary's
     pieces; a word seen in training is one more piece of its own.  Known words give up
     part of their counts (absolute discounting), which weighs the other segmentations.
-    A piece's first score falls with its rank; the final one is how often rare training
-    words, which new words resemble, use it.  Every byte is a piece, so every text has a
+    A piece's first score falls with its rank; the final one is how often words that occur
+    once in all training texts, which new words resemble, use it.  Every byte is a piece, so every text has a
     probability.  A null or empty text is one end.  Repeated rows score alike.
 
     Word counts are joined to the documents' words; counts of the most frequent words
@@ -87,22 +102,19 @@ def score_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc
     texts = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
              .withColumn("held_out", held_out("id")))
     training = texts.where(~F.col("held_out"))
-    counts = cut_lineage(_count(training, vocabulary_path).groupBy("piece", "key").agg(F.sum("n").alias("n")), "counts")
-    words = counts.where("key is not null").select("key", "n")
+    counts = cut_lineage(_count_words(training), "counts")
+    words = counts.select("key", F.col("n").cast("double").alias("n"))
     ends = training.count()
     seen = words.agg(F.count("*").alias("types"), F.coalesce(F.sum("n"), F.lit(0.0)).alias("n"),
                      F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     total = seen["n"] + ends
     whole = total + SMOOTHING * (seen["types"] + (ends > 0) + 1)
-    pieces = counts.where("piece is not null").select("piece", "n").toPandas()
-    used = np.zeros(len(vocabulary(vocabulary_path)))
-    used[pieces["piece"]] = pieces["n"]
     discount = (seen["once"] + SMOOTHING) / (seen["once"] + 2 * seen["twice"] + 2 * SMOOTHING)
     mass = max(1.0, total)
     new = (discount * seen["types"] + SMOOTHING) / mass
     common = words.where(F.col("n") >= total * COMMON_SHARE).toPandas().sort_values("key")
     known = docs.sparkSession.sparkContext.broadcast(
-        (common["key"].to_numpy(np.int64), common["n"].to_numpy(float), piece_scores(used)))
+        (common["key"].to_numpy(np.int64), common["n"].to_numpy(float), _fit_pieces(counts, vocabulary_path)))
     end_base = float(np.log10((ends + SMOOTHING) / whole))
     end_score = float(np.log10((ends + SMOOTHING) / (mass + SMOOTHING)))
 

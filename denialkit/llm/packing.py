@@ -41,20 +41,18 @@ class _Stock:
             return [gap]
         if self.pairs[gap] and (pair := self._pair(gap)):
             return pair
-        third = np.flatnonzero(self.there[1:gap] & (self.pairs[gap - 1:0:-1] > 0)) + 1
-        for a in third[::-1][:64]:
-            if (pair := self._pair(gap - a)) and self._enough([int(a), *pair]):
-                return [int(a), *pair]
+        for a in (np.flatnonzero(self.there[1:gap] & (self.pairs[gap - 1:0:-1] > 0)) + 1)[::-1].tolist():
+            if pair := self._pair(gap - a, a):
+                return [a, *pair]
         return []
 
-    def _pair(self, gap: int) -> list[int]:
+    def _pair(self, gap: int, taken: int = 0) -> list[int]:
+        """Two lengths that fill ``gap``, once a piece of the length ``taken`` is gone."""
         a = np.flatnonzero(self.there[1:gap] & self.there[gap - 1:0:-1]) + 1
-        a = a[(2 * a != gap) | (self.left[a] > 1)]
+        enough = self.left[a] - (a == taken) > (2 * a == gap)
+        a = a[enough & (self.left[gap - a] > (gap - a == taken))]
         return [int(a[-1]), gap - int(a[-1])] if len(a) else []
 
-    def _enough(self, lengths: list[int]) -> bool:
-        return all(self.left[x] >= lengths.count(x) for x in set(lengths))
-
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Which lengths go together: patterns of lengths and how many sequences use each.

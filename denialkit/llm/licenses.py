@@ -104,8 +104,9 @@ PROSE = [
 ]
 
 STEPS = 300
-# Paragraphs of the corpus that serve as further examples of prose.
+# Paragraphs of the corpus that serve as further examples of prose, and their greatest length.
 PROSE_SAMPLE = 2000
+PROSE_CHARS = 20_000
 CONFIRMED = 0.6
 # Sentences longer than this are also judged in overlapping windows of so many words.
 WINDOW = 24
@@ -231,11 +232,15 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     confirmed family is ``unknown``.
 
     Null, empty and short texts have no notices.  Repeated rows give repeated results.
-    The classifier learns ordinary prose from ``PROSE_SAMPLE`` paragraphs at most.
+    The classifier learns ordinary prose from ``PROSE_SAMPLE`` whole paragraphs at most, one
+    each of documents drawn by a hash of id and text; longer ones than ``PROSE_CHARS`` are not drawn.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = [r[0] for r in texts.where("text is not null").limit(PROSE_SAMPLE)
-              .select(F.substring(F.element_at(F.split("text", "\n"), 1), 1, 2000)).collect()]
+    draw = F.xxhash64("id", "text")
+    lines = F.split("text", "\n")
+    line = F.get(lines, F.pmod(draw, F.size(lines)).cast("int"))
+    sample = [r.line for r in texts.where("text is not null").select(draw.alias("draw"), line.alias("line"))
+              .where(F.length("line").between(1, PROSE_CHARS)).orderBy("draw", "line").limit(PROSE_SAMPLE).collect()]
     first = train([])
     plain = [x for x, label in zip(sample, classify(pa.array(sample, pa.string()), first)[0])
              if first.labels[label] == "prose"] if sample else []

@@ -1,5 +1,7 @@
 """Corpus operators against plain Python versions, on texts made up for the tests."""
 
+import collections
+import itertools
 import os
 import random
 import re
@@ -14,9 +16,9 @@ from denialkit.llm.jaccard import keep_one_of_group, ngram_jaccard_join
 from denialkit.llm.leaks import benchmark_leaks
 from denialkit.llm.licenses import license_notices
 from denialkit.llm.linking import components
-from denialkit.llm.packing import pack_documents, plan_sequences
+from denialkit.llm.packing import _Stock, pack_documents, plan_sequences
 from denialkit.llm.pages import main_texts
-from denialkit.llm.passages import drop_repeated_passages, repeated_passages
+from denialkit.llm.passages import cluster_passages, drop_repeated_passages, repeated_passages
 from denialkit.llm.quality import check_lines
 from denialkit.llm.scoring import score_documents
 from denialkit.llm.sharding import assign_shards
@@ -85,6 +87,16 @@ def test_repeated_passages_are_cut(spark):
     assert len(texts[1].split()) - len(cut[1].split()) >= 60
 
 
+def test_copies_of_a_passage_form_a_cluster(spark):
+    one, two = prose(70, 1), prose(80, 2)
+    rows = frame(spark, [f"{prose(20 + i, 10 + i)} {one if i % 2 else two} {prose(30, 30 + i)}" for i in range(8)])
+    found = cluster_passages(repeated_passages(rows)).collect()
+    assert sorted(r.id for r in found) == [2, 3, 4, 5, 6, 7]
+    assert {frozenset(r.id for r in found if r.cluster == c) for c in {r.cluster for r in found}} == {
+        frozenset([2, 4, 6]), frozenset([3, 5, 7])}
+    assert cluster_passages(repeated_passages(rows.limit(0))).count() == 0
+
+
 def test_passages_are_measured_word_by_word(spark):
     ways = {}
     texts = []
@@ -150,6 +162,17 @@ def test_plan_fills_gaps_exactly():
     assert used == {60: 4, 40: 2, 25: 2, 15: 2, 100: 3}
 
 
+def test_plan_finds_every_exact_triple():
+    rng = random.Random(4)
+    for _ in range(200):
+        lengths = [rng.randint(1, 30) for _ in range(rng.randint(1, 7))]
+        gap = rng.randint(1, 60)
+        possible = any(sum(x) == gap for n in (1, 2, 3) for x in itertools.combinations(lengths, n))
+        found = _Stock(np.bincount(lengths, minlength=61)).exact(gap)
+        assert bool(found) == possible and (not found or sum(found) == gap)
+        assert all(found.count(x) <= lengths.count(x) for x in found)
+
+
 def test_line_quality(spark):
     good = "The cat sat on the mat. It was warm there and it slept until the evening came.\nThen it went home."
     menu = good + "\n" + "Home | News | Sport | Weather | About | Contact\n" * 1
@@ -235,6 +258,29 @@ def test_scores_rank_known_text_higher(spark):
     assert got.n_tokens[60] == got.n_tokens[61] == 1
 
 
+def test_scores_and_notices_do_not_depend_on_partitions(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = frame(spark, [f"{prose(30 + i, i)}\nReleased under the {'MIT License' if i % 2 else 'BSD license'}." for i in range(40)])
+    one, many = (score_documents(rows.repartition(n), path).toPandas().sort_values(["id", "score"]) for n in (1, 16))
+    assert np.allclose(one.score, many.score, rtol=1e-5) and np.allclose(one.base_score, many.base_score)
+    notices = [sorted(map(str, license_notices(rows.repartition(n)).collect())) for n in (1, 16)]
+    assert notices[0] == notices[1] and len(notices[0]) == 41
+
+
+def test_base_scores_match_plain_counts(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [(r.doc_id, [w.lower() for w in WORD.findall(r.text or "")] + [None]) for r in docs.collect()]
+    held = {i: i is None or zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in texts}
+    count = collections.Counter(w for i, words in texts if not held[i] for w in words)
+    total, kinds = sum(count.values()), len(count)
+    want = [(str(i), held[i], len(words), sum(count[w] > 0 for w in words), total, round(sum(
+        np.log10((count[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in words), 4)) for i, words in texts]
+    got = [(str(r.id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4))
+           for r in score_documents(docs, path).collect()]
+    assert sorted(got) == sorted(want)
+    assert score_documents(docs.limit(0), path).count() == 0
+
+
 def test_token_files_with_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("denialkit.llm.token_files.BLOCK_TOKENS", 4)
     ids = [5, 6, 0, 0, 7, 8, 9, 1, 2, 3, 0, 4, 4]

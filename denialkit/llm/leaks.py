@@ -19,6 +19,8 @@ WINDOW = 8
 LITERALS = 5
 # An excerpt of so many windows counts, however long the item is.
 EXCERPT = 43
+# Shorter items say too little to be looked for.
+SHORTEST = 3
 
 NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*(%|st|nd|rd|th)?")
 NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty "
@@ -48,12 +50,8 @@ def _describe(word: str) -> tuple[int, str, bool]:
     return kind, low, ends
 
 
-def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of eight template words: text number, position, fingerprint, slot values.
-
-    Numbers, units after a number, and capitalised words within a sentence become typed
-    placeholders.  A slot value is the fingerprint of the replaced word, 0 for a literal.
-    """
+def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, fingerprint without case or punctuation, and kind of each word."""
     words = find_words(texts)
     _, first, word = np.unique(words.key, return_index=True, return_inverse=True)
     raw = words.data.tobytes()
@@ -72,7 +70,18 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     counted = np.zeros(len(kind), dtype=bool)
     counted[1:] = (kind[:-1] == _NUMBER) & (row[1:] == row[:-1])
     kind[(kind == _UNIT) & ~counted] = _LITERAL
+    return row, key, kind
+
+
+Windows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _template_windows(row: np.ndarray, key: np.ndarray, kind: np.ndarray) -> Windows:
+    """Windows of eight template words: text number, position, fingerprint, slot values.
 
+    Numbers, units after a number, and capitalised words within a sentence become typed
+    placeholders.  A slot value is the fingerprint of the replaced word, 0 for a literal.
+    """
     slot = kind != _LITERAL
     windows = combine(np.where(slot, _PLACEHOLDER[kind], key), WINDOW)
     n = len(windows)
@@ -83,6 +92,35 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return row[at], at - np.searchsorted(row, row[at]), windows[at], values[at[:, None] + np.arange(WINDOW)]
 
 
+def _literal_windows(row: np.ndarray, key: np.ndarray, size: int) -> Windows:
+    """Windows of ``size`` words as they stand, in the same form."""
+    windows = mix(combine(key, size) + np.uint64(1))
+    at = np.flatnonzero(row[:len(windows)] == row[size - 1:]) if len(windows) else np.zeros(0, np.int64)
+    return row[at], at - np.searchsorted(row, row[at]), windows[at], np.zeros((len(at), WINDOW), dtype=np.uint64)
+
+
+def _join_windows(parts: list[Windows]) -> Windows:
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def item_windows(texts: pa.Array) -> tuple[Windows, np.ndarray]:
+    """The windows by which items are found, and how many words each has, 0 for templates.
+
+    Items too short for a template window, or with too few literal words in more than three
+    quarters of them, are found word for word."""
+    row, key, kind = _read(texts)
+    templates = _template_windows(row, key, kind)
+    words = np.bincount(row, minlength=len(texts))
+    plain = words * (4 * np.bincount(templates[0], minlength=len(texts)) < np.maximum(1, words - WINDOW + 1))
+    templates = tuple(x[plain[templates[0]] == 0] for x in templates)
+    parts, sizes = [templates], [np.zeros(len(templates[0]), np.int32)]
+    for size in range(SHORTEST, WINDOW + 1):
+        use = ((plain == size) | (plain > WINDOW) & (size == WINDOW))[row]
+        parts.append(_literal_windows(row[use], key[use], size))
+        sizes.append(np.full(len(parts[-1][0]), size, np.int32))
+    return _join_windows(parts), np.concatenate(sizes)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it contains, perhaps with other
@@ -93,8 +131,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     A pair counts if half of the item's template windows are in the document, or an
     excerpt of 50 words, and if slots are filled consistently: four fifths of them must
-    put the same word wherever the item repeats one.  Items under eight words, null texts
-    and null items match nothing.  Repeated rows give one result for each id and text.
+    put the same word wherever the item repeats one.  Where a window occurs several times,
+    the place in line with most other windows counts.  Items with few template windows (short
+    questions, sums, lists of names) must stand in the document word for word, but for case
+    and punctuation.  Items under three words, null texts and null items match nothing.
+    Long texts are read whole.  Repeated rows give one result for each id and text.
 
     A document that has that many windows of an item has one of the item's rarest; only
     those are joined first, so windows shared by many items don't multiply.
@@ -104,40 +145,55 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     slots = "window long, place int, slots array<long>"
 
-    def rows_of(batch: pa.RecordBatch, columns: tuple[str, ...], wanted: np.ndarray | None) -> pa.RecordBatch:
-        row, place, window, values = template_windows(batch.column("text"))
-        if wanted is not None:
-            use = holds(wanted, window)
-            row, place, window, values = row[use], place[use], window[use], values[use]
+    def rows_of(batch: pa.RecordBatch, columns: tuple[str, ...], windows: Windows) -> dict[str, pa.Array | np.ndarray]:
+        row, place, window, values = windows
         lists = pa.FixedSizeListArray.from_arrays(pa.array(signed(values).ravel()), WINDOW).cast(pa.list_(pa.int64()))
         at = pa.array(row)
-        return pa.record_batch({c: batch.column(c).take(at) for c in columns}
-                               | {"window": signed(window), "place": place.astype(np.int32), "slots": lists})
+        return ({c: batch.column(c).take(at) for c in columns}
+                | {"window": signed(window), "place": place.astype(np.int32), "slots": lists})
 
-    def item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (rows_of(batch, ("item_id",), None) for batch in slices(batches))
+    def of_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            windows, size = item_windows(batch.column("text"))
+            yield pa.record_batch(rows_of(batch, ("item_id",), windows) | {"size": size})
 
     item_kind, kind = (x.schema[c].dataType.simpleString() for x, c in ((items, "item_id"), (texts, "id")))
-    known = cut_lineage(items.mapInArrow(item_windows, f"item_id {item_kind}, {slots}")
-                        .dropDuplicates(["item_id", "window"]), "item_windows")
+    known = cut_lineage(items.mapInArrow(of_items, f"item_id {item_kind}, {slots}, size int")
+                        .groupBy("item_id", "window", "size").agg(F.min(F.struct("place", "slots")).alias("at"))
+                        .select("item_id", "window", "size", "at.*"), "item_windows")
     wanted = bitmap_of(known, "window")
+    # At most one row for each length from three to eight words.
+    lengths = [r["size"] for r in known.where("size > 0").select("size").distinct().collect()]
 
     def found_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (rows_of(batch, ("id", "row_key"), wanted.value) for batch in slices(batches))
+        for batch in slices(batches):
+            row, key, word_kind = _read(batch.column("text"))
+            parts = []
+            for n in [0, *lengths]:
+                windows = _literal_windows(row, key, n) if n else _template_windows(row, key, word_kind)
+                use = holds(wanted.value, windows[2])
+                parts.append(tuple(x[use] for x in windows))
+            yield pa.record_batch(rows_of(batch, ("id", "row_key"), _join_windows(parts)))
 
     found = cut_lineage(texts.withColumn("row_key", F.xxhash64("id", "text"))
                         .mapInArrow(found_windows, f"id {kind}, row_key long, {slots}")
-                        .dropDuplicates(["row_key", "window"]), "found_windows")
-    sizes = (known.groupBy("item_id").agg(F.count("*").alias("n"))
-             .withColumn("need", F.least(F.ceil(F.col("n") / 2), F.lit(EXCERPT))))
+                        .join(known.select("window").distinct(), "window", "left_semi")
+                        .dropDuplicates(["row_key", "window", "place"]), "found_windows")
+    sizes = (known.groupBy("item_id").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+             .withColumn("need", F.when(F.col("size") > 0, F.col("n")).otherwise(F.least(F.ceil(F.col("n") / 2), F.lit(EXCERPT))))
+             .drop("size"))
     rarest = Window.partitionBy("item_id").orderBy("items", "window")
     probes = (known.join(known.groupBy("window").agg(F.count("*").alias("items")), "window").join(sizes, "item_id")
               .withColumn("rank", F.row_number().over(rarest)).where("rank <= n - need + 1").select("item_id", "window"))
     pairs = found.select("row_key", "window").join(probes, "window").select("row_key", "item_id").distinct()
-    matches = cut_lineage(
-        found.join(pairs, "row_key")
-        .join(known.select("item_id", "window", F.col("slots").alias("item_slots")), ["item_id", "window"]), "matches")
     pair = ["row_key", "item_id"]
+    places = (found.join(pairs, "row_key")
+              .join(known.select("item_id", "window", F.col("slots").alias("item_slots"), F.col("place").alias("item_place")),
+                    ["item_id", "window"])
+              .withColumn("in_line", F.count("*").over(Window.partitionBy(*pair, F.col("place") - F.col("item_place")))))
+    matches = cut_lineage(places.groupBy(*pair, "window").agg(
+        F.max_by(F.struct("id", "slots", "item_slots"), F.struct("in_line", -F.col("place"))).alias("best"))
+        .select(*pair, "best.*"), "matches")
     filled = (matches.select(*pair, F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
               .where("s.item_slots <> 0").groupBy(*pair, "s.item_slots", "s.slots").count()
               .groupBy(*pair, "item_slots").agg(F.max("count").alias("same"), F.sum("count").alias("n"),

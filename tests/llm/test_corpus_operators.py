@@ -134,6 +134,25 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert benchmark_leaks(rows, bench.limit(0)).count() == 0
 
 
+def test_leaks_of_items_without_template_windows(spark):
+    items = ["Which planet is closest to the sun?", "What is 12 + 7 - 3 + 4 - 9 + 5 - 1 + 20?",
+             "Who Wrote The Old Man And The Sea And When Was It Published?", "two words"]
+    rows = frame(spark, [f"{prose(30, i)}. {item} {prose(2000 if i == 1 else 30, 9 + i)}" for i, item in enumerate(items)]
+                 + ["The planet which is closest to the sun is hot.", "What is 12 + 7 - 3 + 4?", None, "", "x"])
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.id, r.item_id, r.reworded) for r in benchmark_leaks(rows, bench).collect()} == {
+        (0, 0, False), (1, 1, False), (2, 2, False)}
+
+
+def test_leak_after_a_partial_variant_is_found(spark):
+    item = ("Tom has 3 apples and gives some apples to Anna before lunch while Tom and Anna wait for 3 friends who like "
+            "apples as much as Tom does every day")
+    part = " ".join(item.replace("Tom", "Bob").replace("Anna", "Eve").replace("3", "8").split()[:14])
+    rows = frame(spark, [f"{prose(20, 1)} {part} {prose(20, 2)}. {item} {prose(20, 3)}"])
+    got = benchmark_leaks(rows, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.id, r.item_id, r.coverage, r.reworded) for r in got] == [(0, 1, 1.0, False)]
+
+
 def test_packing_round_trip(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)

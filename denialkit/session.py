@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -124,6 +125,22 @@ def cut_lineage(df, label: str = "stage"):
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(df, label: str = "stage"):
+    """``df`` stored and read back as by ``cut_lineage``, for the length of a ``with`` block.
+
+    For large tables that only serve a next stored one.  What reads the table must have been
+    computed when the block ends, since its folder is deleted then.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        delete_own_dir(spark, path)
+
+
 def free_shuffle_files(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files that no DataFrame uses any more.
 

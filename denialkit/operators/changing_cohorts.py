@@ -46,6 +46,33 @@ def _pairs(units: DataFrame) -> DataFrame:
     return first.select("total", "mean_y", "mean_fit", "i", "a", F.size("rows").alias("n"), F.posexplode("rows").alias("j", "b"))
 
 
+def cross_products(design: DataFrame) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, int, int]:
+    """Sums over all units, after unit effects are taken out, for each pair of states.
+
+    ``design`` has a row per unit (``npi``) and year with ``state``, ``cluster``, outcome ``y``
+    and weight ``w``.  Returns the states in order, the cross-products of their columns with
+    the rows' weights and with equal weights, the weighted products with the outcome, and
+    the numbers of units and rows.
+    """
+    pairs = _pairs(_units(design.withColumn("fitted", F.lit(0.0))))
+    same = F.col("i") == F.col("j")
+    a, b = F.col("a"), F.col("b")
+    sums = pairs.groupBy(a["state"].alias("s"), b["state"].alias("t")).agg(
+        F.sum(F.when(same, a["w"]).otherwise(0.0) - a["w"] * b["w"] / F.col("total")).alias("cross"),
+        F.sum(F.when(same, F.lit(1.0)).otherwise(0.0) - 1 / F.col("n")).alias("plain"),
+        F.sum(F.when(same, a["w"] * (a["y"] - F.col("mean_y"))).otherwise(0.0)).alias("moment"),
+        F.sum(F.when(same, 1 / F.col("n")).otherwise(0.0)).alias("units"), F.count_if(same).alias("rows")).collect()
+
+    states = sorted({r.s for r in sums})
+    place = {s: i for i, s in enumerate(states)}
+    cross, plain = np.zeros((len(states),) * 2), np.zeros((len(states),) * 2)
+    moment = np.zeros(len(states))
+    for r in sums:
+        cross[place[r.s], place[r.t]], plain[place[r.s], place[r.t]] = r.cross, r.plain
+        moment[place[r.s]] += r.moment
+    return states, cross, plain, moment, round(sum(r.units for r in sums)), sum(r.rows for r in sums)
+
+
 def independent_columns(cross: np.ndarray, dependent: float = DEPENDENT) -> tuple[list[int], np.ndarray]:
     """Columns that earlier ones don't determine, and which of all coefficients are unique.
 
@@ -81,23 +108,8 @@ def fit_changing_cohorts(panel: DataFrame, spec: Spec = Spec(), name: str = "Mai
     state = F.when(F.col("in_cell"), F.col("cohort")).otherwise(F.lit(0)) * YEARS + F.col("year")
     design = found.df.select("npi", "cluster", "y", "w", state.alias("state"))
 
-    pairs = _pairs(_units(design.withColumn("fitted", F.lit(0.0))))
-    same = F.col("i") == F.col("j")
-    a, b = F.col("a"), F.col("b")
-    sums = pairs.groupBy(a["state"].alias("s"), b["state"].alias("t")).agg(
-        F.sum(F.when(same, a["w"]).otherwise(0.0) - a["w"] * b["w"] / F.col("total")).alias("cross"),
-        F.sum(F.when(same, F.lit(1.0)).otherwise(0.0) - 1 / F.col("n")).alias("plain"),
-        F.sum(F.when(same, a["w"] * (a["y"] - F.col("mean_y"))).otherwise(0.0)).alias("moment"),
-        F.sum(F.when(same, 1 / F.col("n")).otherwise(0.0)).alias("units"), F.count_if(same).alias("rows")).collect()
-
-    states = sorted({r.s for r in sums})
+    states, cross, plain, moment, n_units, n_rows = cross_products(design)
     place = {s: i for i, s in enumerate(states)}
-    cross, plain = np.zeros((len(states),) * 2), np.zeros((len(states),) * 2)
-    moment = np.zeros(len(states))
-    for r in sums:
-        cross[place[r.s], place[r.t]], plain[place[r.s], place[r.t]] = r.cross, r.plain
-        moment[place[r.s]] += r.moment
-    n_units, n_rows = round(sum(r.units for r in sums)), sum(r.rows for r in sums)
 
     cells = [Cell(c, y - c, int(weight), int(rows)) for (c, y), (rows, weight) in sorted(found.cells[name].items())
              if c != spec.never and y - c != -1]
@@ -112,6 +124,8 @@ def fit_changing_cohorts(panel: DataFrame, spec: Spec = Spec(), name: str = "Mai
     effects = inverse @ used.T @ moment
 
     fits = panel.sparkSession.createDataFrame([(s, float(f)) for s, f in zip(states, used @ effects)], "state int, fitted double")
+    same = F.col("i") == F.col("j")
+    a, b = F.col("a"), F.col("b")
     residual = a["y"] - F.col("mean_y") - (a["fitted"] - F.col("mean_fit"))
     share = F.when(same, F.lit(1.0)).otherwise(0.0) - b["w"] / F.col("total")
     scores = (_pairs(_units(design.join(F.broadcast(fits), "state")))

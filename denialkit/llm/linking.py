@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from denialkit.llm import signature_tree
 from denialkit.llm.words import signed
-from denialkit.session import cut_lineage
+from denialkit.session import briefly_stored, cut_lineage, free_shuffle_files
 
 # Keys gathered in a task before repeated ones are folded.
 FOLD_KEYS = 2_000_000
@@ -180,7 +180,15 @@ def link_similar(sets: DataFrame, num: int, den: int) -> DataFrame:
     A large block is dealt over many tasks that share a few members, which usually
     connects it.  What stays apart is then compared with all the rest of its block.
     """
-    sets = cut_lineage(sets.select("node", "block", "shingles", F.size("shingles").alias("size")), "sets")
+    with briefly_stored(sets.select("node", "block", "shingles", F.size("shingles").alias("size")), "sets") as stored:
+        free_shuffle_files(sets.sparkSession)
+        links = _link_stored(stored, num, den)
+    free_shuffle_files(sets.sparkSession)
+    return links
+
+
+def _link_stored(sets: DataFrame, num: int, den: int) -> DataFrame:
+    """``link_similar`` for stored sets; the links are stored too."""
     blocks = cut_lineage(
         sets.groupBy("block").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
         .select("block", "n", F.ceil(F.greatest(F.col("n") / TASK_SETS, F.col("total") / TASK_SHINGLES))
@@ -202,6 +210,7 @@ def link_similar(sets: DataFrame, num: int, den: int) -> DataFrame:
     large = blocks.where("parts > 1")
     if large.isEmpty():
         return links
+    free_shuffle_files(sets.sparkSession)
     labels = components(links)
     members = (sets.drop("size").join(large, "block").join(labels, "node", "left")
                .withColumn("label", F.coalesce("component", "node")).drop("component"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from denialkit.llm.jaccard import keep_one_of_group, ngram_jaccard_join
+from denialkit.llm.jaccard import blocking_keys, keep_one_of_group, ngram_jaccard_join
 from denialkit.llm.leaks import benchmark_leaks
 from denialkit.llm.licenses import license_notices
 from denialkit.llm.linking import components
@@ -60,6 +60,20 @@ def test_near_copies_match_all_pairs(spark, docs):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [0, 3, 4, 5, 6, 8, 9, 10, None]))
 
 
+def test_blocking_keys_tell_similar_sets_from_those_with_a_common_phrase():
+    rng = np.random.default_rng(5)
+    phrase = rng.integers(0, 2**63, 46, dtype=np.uint64)
+    apart = [np.sort(np.append(phrase, rng.integers(0, 2**63, 354, dtype=np.uint64))) for _ in range(200)]
+    keys = np.concatenate([np.unique(blocking_keys(s, 4, 5)) for s in apart])
+    assert len(keys) - len(np.unique(keys)) < 5
+    for size in range(45, 1500, 7):
+        common = rng.integers(0, 2**63, size, dtype=np.uint64)
+        more = rng.integers(0, 2**63, size // 4, dtype=np.uint64)
+        cut = rng.integers(0, len(more) + 1)
+        pair = [np.sort(np.append(common, part)) for part in (more[:cut], more[cut:])]
+        assert np.intersect1d(*[blocking_keys(s, 4, 5) for s in pair]).size, size
+
+
 @pytest.mark.parametrize("task_links", [1000, 20])
 def test_components_of_chains_and_stars(spark, task_links):
     chain = [(i, i + 1) for i in range(300)]

@@ -232,16 +232,12 @@ def cohort_weight_shares(spark: SparkSession, data_dir: str | None, panel_path:
 
 
 def leave_one_state_out_att(spark: SparkSession, data_dir: str | None, panel_path: str | None = None) -> DataFrame:
-    """Overall effect refitted without each state in turn; all refits share their passes."""
+    """Overall effect refitted without each state in turn; all refits share one pass."""
     panel = inputs.study_panel(spark, data_dir, panel_path)
-    sample = E.event_design(E.label_fits(panel, {MAIN: None})).df
-    states = sorted(r["cluster"] for r in sample.select("cluster").distinct().collect())
-    study = fit_samples(panel, {str(s): F.col("ssastate") != s for s in states}) if states else None
     rows = []
-    for s in states:
-        fit = study.fits.get(str(s), E.empty_fit(str(s)))
+    for state, fit in E.fit_without_each_cluster(panel).items():
         est, se, _, _ = fit.att()
-        rows.append((int(s), est, se, fit.n_obs, fit.n_units))
+        rows.append((int(state), est, se, fit.n_obs, fit.n_units))
     return spark.createDataFrame(rows, "left_out_state int, att double, se double, n_obs bigint, n_npi bigint")
 
 

@@ -35,6 +35,7 @@ it is null and left out of the averages and of K.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -98,6 +99,14 @@ def _sample(labeled: DataFrame, spec: Spec) -> DataFrame:
                     F.col(spec.cluster).alias("cluster")))
 
 
+def _kept_cohorts(cells: set[tuple[int, int]], never: int) -> dict[int, int]:
+    """The cohorts that a sample with these (cohort, year) cells keeps, and as which."""
+    years = {year for _, year in cells}
+    recode = {c: c if (c == never or c in years) else never for c, _ in cells}
+    has_pre = {recode[c] for c, year in cells if recode[c] != never and year < recode[c]}
+    return {c: nc for c, nc in recode.items() if nc == never or nc in has_pre}
+
+
 def event_design(labeled: DataFrame, spec: Spec = Spec()) -> Design:
     """Estimation sample of every fit, each row tagged with its cell.
 
@@ -117,14 +126,7 @@ def event_design(labeled: DataFrame, spec: Spec = Spec()) -> Design:
         by_fit.setdefault(r["fit"], []).append(r)
     mapping, cells, all_years = [], {}, set()
     for fit, rows in by_fit.items():
-        years = {r["year"] for r in rows}
-        recode = {}
-        for r in rows:
-            c = r["cohort"]
-            recode[c] = c if (c == spec.never or c in years) else spec.never
-        has_pre = {recode[r["cohort"]] for r in rows
-                   if recode[r["cohort"]] != spec.never and r["year"] < recode[r["cohort"]]}
-        kept = {c: nc for c, nc in recode.items() if nc == spec.never or nc in has_pre}
+        kept = _kept_cohorts({(r["cohort"], r["year"]) for r in rows}, spec.never)
         acc: dict[tuple[int, int], tuple[int, int]] = {}
         for r in rows:
             if r["cohort"] in kept:
@@ -272,8 +274,9 @@ class FitResult:
         return self._row(*self._combine(lambda c: c.rel_year >= 0))
 
 
-def _block_moments(design: DataFrame, years: list[int]) -> DataFrame:
-    """Rows of the per-cohort moment matrices: one row per (fit, cohort, year t).
+def _block_moments(design: DataFrame, years: list[int], by: str = "fit", more: Sequence[Column] = ()) -> DataFrame:
+    """Rows of the per-cohort moment matrices: one row per (``by``, cohort, year t), with
+    ``more`` aggregates.
 
     A window over each provider's own rows (at most one per year) gives the
     provider's total weight, weighted outcome and weight in every year s; one
@@ -296,7 +299,8 @@ def _block_moments(design: DataFrame, years: list[int]) -> DataFrame:
                                           F.lit(0.0))
                      for j, yv in enumerate(years)})
     rows = design.withColumns(per_unit)
-    return rows.groupBy("fit", "cohort", "year").agg(
+    return rows.groupBy(by, "cohort", "year").agg(
+        *more,
         F.sum(w).alias("d"),
         F.sum(w * (y - F.col("_Sy") / F.col("_W"))).alias("b"),
         F.count_if(F.col("year") == F.col("_ymin")).alias("units"),
@@ -399,6 +403,61 @@ def fit_event_studies(labeled: DataFrame, spec: Spec = Spec()) -> EventStudy:
     return EventStudy(spec, years, design.df, residuals, fits)
 
 
+def fit_without_each_cluster(panel: DataFrame, spec: Spec = Spec()) -> dict[int, FitResult]:
+    """For every cluster of the sample, the fit over the rows of all others.
+
+    A provider belongs to one cluster, so a fit's moments are sums over its clusters, and
+    sums of residuals follow from moments and solution.  One pass over the panel thus serves
+    all fits; the driver holds clusters x cohorts x years^2 numbers.
+    """
+    sample = _sample(panel.withColumn("fit", F.lit("every cluster")), spec)
+    years = sorted(r["year"] for r in sample.select("year").distinct().collect())
+    w, y = F.col("w"), F.col("y")
+    more = [F.count(F.lit(1)).alias("n"), F.sum("w").alias("sw"), F.sum(w * y).alias("swy"), F.sum(w * y * y).alias("swyy"),
+            F.sum(w * (y - F.col("_Sy") / F.col("_W")) ** 2).alias("q")]
+    rows = _block_moments(sample, years, "cluster", more).collect()
+    if bad := sum(r["_bad"] for r in rows):
+        raise EstimationError(f"cohort or cluster varies within a provider, or a provider-year repeats ({bad} rows)")
+    kept = _kept_cohorts({(r["cohort"], r["year"]) for r in rows}, spec.never)
+    fits = {}
+    for left_out in sorted({r["cluster"] for r in rows if r["cohort"] in kept}):
+        others = [r for r in rows if r["cluster"] != left_out]
+        cohorts = _kept_cohorts({(r["cohort"], r["year"]) for r in others}, spec.never)
+        others = [r.asDict() | {"cohort": cohorts[r["cohort"]]} for r in others if r["cohort"] in cohorts]
+        fits[left_out] = _fit_of_moments(str(left_out), years, others, spec) if others else empty_fit(str(left_out))
+    return fits
+
+
+def _fit_of_moments(name: str, years: list[int], rows: list[dict], spec: Spec) -> FitResult:
+    """The fit over all rows that these moments per (cluster, cohort, year) sum up."""
+    n, index = len(years), {yv: j for j, yv in enumerate(years)}
+    blocks: dict[int, Block] = {}
+    cells: dict[tuple[int, int], tuple[int, int]] = {}
+    for r in rows:
+        c, t = r["cohort"], index[r["year"]]
+        blk = blocks.setdefault(c, Block(c, 0, np.zeros(n), np.zeros((n, n)), np.zeros(n)))
+        r["row"] = -np.array([r[f"a{j}"] for j in range(n)])
+        r["row"][t] += r["d"]
+        blk.units += r["units"]
+        blk.diag[t] += r["d"]
+        blk.a[t] += r["row"]
+        blk.b[t] += r["b"]
+        count, weight = cells.get((c, r["year"]), (0, 0))
+        cells[c, r["year"]] = count + r["n"], weight + r["sw"]
+    for blk in blocks.values():
+        blk.a = (blk.a + blk.a.T) / 2.0
+        blk.solve()
+    lam = _combined_block(blocks, n).theta
+    for r in rows:
+        t, theta = index[r["year"]], blocks[r["cohort"]].theta
+        r["swu"] = r["b"] - r["row"] @ theta
+        r["swuu"] = r["q"] - theta[t] * (r["b"] + r["swu"])
+        r["swyw"] = r["q"] - lam[t] * (2 * r["b"] - r["row"] @ lam)
+    cell_rows = [(c, yv - c, count, weight) for (c, yv), (count, weight) in cells.items()
+                 if c != spec.never and yv - c != -1]
+    return _assemble(name, years, blocks, cell_rows, rows, spec)
+
+
 def _residuals(design: DataFrame, params: DataFrame) -> DataFrame:
     """Full-model residual ``u`` and year-effects-only residual ``y_within`` per row.
 

@@ -134,6 +134,16 @@ def test_each_state_is_left_out_once(spark, panel):
         same(got[state][1:], (*fit.att()[:2], fit.n_obs, fit.n_units))
 
 
+def test_states_are_left_out_without_a_copy_of_the_panel_for_each(spark, panel, monkeypatch):
+    fits = {state: fit_of(spark, lambda r: r[5] != state) for state in (1, 2, 6)}
+    monkeypatch.setattr(study.E, "label_fits", None)
+    study.leave_one_state_out_att(spark, None, panel)
+    got = study.E.fit_without_each_cluster(spark.read.parquet(panel))
+    for state, fit in fits.items():
+        assert got[state].stats == pytest.approx(fit.stats, abs=1e-9)
+        same([x for row in got[state].dynamic() for x in row], [x for row in fit.dynamic() for x in row])
+
+
 def test_stored_panel_without_a_needed_column_fails(spark, panel, scratch):
     spark.read.parquet(panel).drop("moved").write.parquet(f"{scratch}/p")
     with pytest.raises(ValueError, match="moved"):

@@ -137,6 +137,19 @@ def test_passage_of_older_phrases_and_text_that_repeats_itself(spark):
     assert got == {(3, 60, 2), (4, 2950, 4)}
 
 
+@pytest.mark.parametrize("holders", [2, 12])
+def test_changed_passages_around_a_phrase_that_earlier_texts_have_too(spark, holders):
+    texts, later = [], {}
+    for i in range(30):
+        phrase, rest = prose(37, 100 + i), prose(22, 300 + i)
+        for k in range(holders):
+            texts.append(f"{prose(40, 1000 + len(texts))} {phrase} {prose(40, 5000 + len(texts))}")
+        for word in ("one", "other"):
+            texts.append(f"{prose(40, 1000 + len(texts))} {phrase} {word} {rest} {prose(40, 5000 + len(texts))}")
+        later[len(texts) - 1] = (60, len(texts) - 2)
+    assert {r.id: (r.n_words, r.kept_id) for r in repeated_passages(frame(spark, texts)).collect()} == later
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     item = "Tom has 3 apples and gives 2 apples to his sister Anna before lunch. How many apples does he have left today?"
     other = item.replace("Anna", "Mary").replace("3", "12").replace("2 ", "7 ")

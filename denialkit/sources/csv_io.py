@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Records in a part file of a table written as many files.
+FILE_RECORDS = 200_000
+
+
 class CsvSchemaError(ValueError):
     """A CSV file lacks a declared column or holds a value of the wrong type."""
 
@@ -32,21 +36,25 @@ def _as_text(c: str, dtype: T.DataType):
 
 
 def write_csv(df: DataFrame, path: str, null_value: str = "NA", single_file: bool = True,
-              quote_text: bool = False) -> None:
+              quote_text: bool = False, file_records: int = FILE_RECORDS) -> None:
     """Write ``df`` as headed CSV, replacing earlier output at ``path``.
 
     Booleans are written TRUE/FALSE, numbers in Spark's shortest exact form and
     missing values as ``null_value`` without quotes.  With ``quote_text`` all text is in
     quotes, so text that equals ``null_value`` stays text.  ``single_file`` writes one part
-    file, meant for small exchange tables such as the crosswalk.
+    file, meant for small exchange tables such as the crosswalk; otherwise a part file has at
+    most ``file_records`` records, however few tasks write them, since one task reads it whole.
     """
     text = df.select(*[_as_text(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
     if single_file:
-        text = text.repartition(1)
+        text, file_records = text.repartition(1), 0
     if quote_text:
-        _quoted_lines(text, df.schema, null_value).write.mode("overwrite").text(path)
+        # A file's header is one of its lines.
+        (_quoted_lines(text, df.schema, null_value, file_records).write.mode("overwrite")
+         .option("maxRecordsPerFile", file_records and file_records + 1).text(path))
         return
     (text.write.mode("overwrite")
+     .option("maxRecordsPerFile", file_records)
      .option("header", True)
      .option("nullValue", null_value)
      .option("emptyValue", '""')
@@ -56,8 +64,9 @@ def write_csv(df: DataFrame, path: str, null_value: str = "NA", single_file: boo
      .csv(path))
 
 
-def _quoted_lines(text: DataFrame, schema: T.StructType, null_value: str) -> DataFrame:
-    """One CSV record per row, with the header first in every partition."""
+def _quoted_lines(text: DataFrame, schema: T.StructType, null_value: str, file_records: int) -> DataFrame:
+    """One CSV record per row, with the header first in every partition and again after each
+    ``file_records`` records, if that is not 0."""
     def quoted(c: F.Column) -> F.Column:
         return F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
 
@@ -67,8 +76,17 @@ def _quoted_lines(text: DataFrame, schema: T.StructType, null_value: str) -> Dat
 
     def with_header(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"value": [header]})
+        in_file = 0
         for batch in batches:
-            yield pa.record_batch({"value": batch.column("value")})
+            lines = pa.record_batch({"value": batch.column("value")})
+            while lines.num_rows:
+                if file_records and in_file == file_records:
+                    yield pa.record_batch({"value": [header]})
+                    in_file = 0
+                part = lines.slice(0, file_records - in_file) if file_records else lines
+                yield part
+                in_file += part.num_rows
+                lines = lines.slice(part.num_rows)
 
     return text.select(F.concat_ws(",", *fields).alias("value")).mapInArrow(with_header, "value string")
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from denialkit.functions.tdist import t_cdf, t_quantile, two_sided_p
 from denialkit.operators import quality as QU
@@ -161,3 +162,13 @@ def test_csv_parts_may_order_columns_differently(spark, scratch):
         f.write("v,k\nz,3\n")
     schema = spark.createDataFrame([], "k int, v string").schema
     assert sorted(map(tuple, read_typed_csv(spark, scratch + "/parts", schema).collect())) == [(1, None), (2, "NA"), (3, "z")]
+
+
+@pytest.mark.parametrize("quote_text", [True, False])
+def test_large_csv_is_written_as_many_files_with_a_header_each(spark, scratch, quote_text):
+    rows = [(f"0{i}, \"a\"", i) for i in range(25)]
+    frame = spark.createDataFrame(rows, "t string, n int").coalesce(1)
+    write_csv(frame, scratch + "/q", quote_text=quote_text, single_file=False, file_records=10)
+    lines = [r.n for r in spark.read.text(scratch + "/q").groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
+    assert sorted(lines) == [6, 11, 11]
+    assert sorted(tuple(r) for r in read_typed_csv(spark, scratch + "/q", frame.schema).collect()) == sorted(rows)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from string import Formatter
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +20,6 @@ class MissingMonth(FileNotFoundError):
     """A requested month has no table."""
 
 
-def _number_in_path(template: str, field: str) -> F.Column:
-    """The number that stands for ``field`` in the path of a row's file."""
-    groups = {"table": "[^/]+", "year": r"\d+", "month": r"\d+"}
-    pattern = "".join(re.escape(text) + (f"({groups[name]})" if name == field else groups[name] if name else "")
-                      for text, name, _, _ in Formatter().parse(template))
-    return F.regexp_extract(F.col("_metadata.file_path"), f"/{pattern}(/[^/]*)?$", 1).cast("int")
-
-
 def read_months(spark: SparkSession, folder: str, table: str, first_year: int, last_year: int,
                 template: str = MONTH_TABLE) -> DataFrame:
     """All rows of ``table`` in the service years from ``first_year`` to ``last_year``.
@@ -37,15 +28,22 @@ def read_months(spark: SparkSession, folder: str, table: str, first_year: int, l
     ``template`` describes.  Tables of other years are never opened.  A month without a
     table stops the read with ``MissingMonth``; a month without rows has an empty table.
     """
-    paths = [f"{folder.rstrip('/')}/{template.format(table=table, year=year, month=month)}"
-             for year in range(first_year, last_year + 1) for month in range(1, 13)]
-    missing = [p for p in paths if not exists(spark, p)]
+    places = {f"{folder.rstrip('/')}/{template.format(table=table, year=year, month=month)}": (year, month)
+              for year in range(first_year, last_year + 1) for month in range(1, 13)}
+    missing = [p for p in places if not exists(spark, p)]
     if missing:
-        raise MissingMonth(f"{len(missing)} of {len(paths)} months of {table} have no table: {', '.join(missing)}")
+        raise MissingMonth(f"{len(missing)} of {len(places)} months of {table} have no table: {', '.join(missing)}")
     declared = INPUT_SCHEMAS[table]
     stored = T.StructType([f for f in declared.fields if f.name not in ("year", "month")])
-    if paths:
-        check_schema(spark.read.parquet(paths[0]).schema, stored, paths[0])
-    rows = spark.read.schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored)
-    place = {c: _number_in_path(template, c) if paths else F.lit(None).cast("int") for c in ("year", "month")}
-    return rows.select("*", *[c.alias(name) for name, c in place.items()]).select(*declared.names)
+    if not places:
+        return spark.createDataFrame([], declared)
+    check_schema(spark.read.parquet(next(iter(places))).schema, stored, next(iter(places)))
+    # Neither number is taken from the path of each row's file, which costs more than a whole build.
+    place = f"{folder.rstrip('/')}/{template}".removesuffix("/year={year}/month={month}")
+    if not place.endswith(template):
+        rows = spark.read.schema(declared).option("basePath", place.format(table=table)).parquet(*places)
+        return rows.select(*declared.names)
+    return reduce(DataFrame.union, [
+        spark.read.schema(stored).parquet(path)
+        .select("*", F.lit(year).alias("year"), F.lit(month).alias("month")).select(*declared.names)
+        for path, (year, month) in places.items()])

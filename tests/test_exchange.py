@@ -31,6 +31,14 @@ def test_monthly_tables_give_the_same_panel(spark, sf0001, scratch):
     assert rows_of(got) == rows_of(D.build_denial_panel(headers, lines, 2012, 2013))
 
 
+def test_months_come_from_partition_folders(spark, scratch):
+    rows = headers_df(spark, [(2010, m, "b", f"c{m}", "0") for m in range(1, 13)])
+    rows.write.partitionBy("year", "month").parquet(f"{scratch}/claim_headers")
+    read = read_months(spark, scratch, "claim_headers", 2010, 2010, BY_PLACE)
+    assert rows_of(read) == rows_of(rows)
+    assert "file_path" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_months_come_from_table_names(spark, scratch):
     rows = headers_df(spark, [(2010, m, "b", f"c{m}", "0") for m in (1, 2, 12)])
     for month in range(1, 13):
@@ -38,6 +46,7 @@ def test_months_come_from_table_names(spark, scratch):
     read = read_months(spark, scratch, "claim_headers", 2010, 2010)
     assert read.schema.names == rows.schema.names
     assert rows_of(read) == rows_of(rows)
+    assert "file_path" not in read._jdf.queryExecution().optimizedPlan().toString()
     with pytest.raises(MissingMonth, match="12 of 24 months"):
         read_months(spark, scratch, "claim_headers", 2010, 2011)
 

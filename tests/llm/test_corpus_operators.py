@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from denialkit.llm import passages
 from denialkit.llm.jaccard import blocking_keys, keep_one_of_group, ngram_jaccard_join
 from denialkit.llm.leaks import benchmark_leaks
 from denialkit.llm.licenses import license_notices
@@ -150,6 +151,19 @@ def test_changed_passages_around_a_phrase_that_earlier_texts_have_too(spark, hol
     assert {r.id: (r.n_words, r.kept_id) for r in repeated_passages(frame(spark, texts)).collect()} == later
 
 
+def test_places_are_shuffled_in_lists_that_a_frequent_passage_does_not_fill(spark):
+    passage = prose(60, 1)
+    rows = frame(spark, [f"{prose(30, 100 + i)} {passage} {prose(30, 1000 + i)}" for i in range(200)]).coalesce(1)
+    texts = rows.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    lists = passages._dealt_places(texts, 4, passages.WINDOW, passages.BANDS, passages.ROWS).collect()
+    assert len(lists) <= 5 < sum(len(r.key) for r in lists) / 200
+    in_buckets = collections.Counter(key for r in lists if r.bucket >= 0 for key in r.key)
+    assert max(in_buckets.values()) <= passages.CROWD
+    found = repeated_passages(rows).collect()
+    # The words around the passage can be equal by chance.
+    assert {r.id for r in found} == set(range(1, 200)) and min(r.n_words for r in found) >= 60
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     item = "Tom has 3 apples and gives 2 apples to his sister Anna before lunch. How many apples does he have left today?"
     other = item.replace("Anna", "Mary").replace("3", "12").replace("2 ", "7 ")
